@@ -1,0 +1,56 @@
+"""Bounded-memory frequent-value sketch (Misra-Gries) for approximate column modes.
+
+Each task keeps at most ``counters`` candidate values per text column; when a batch pushes a
+summary over that size, every count drops by the (counters+1)-th largest one and values at or
+below zero leave. A value's kept count then undercounts its true count by at most
+``rows_in_task / (counters + 1)``. The per-task summaries are added up with an ordinary
+``groupBy`` (map-side combined), so the merged undercount is at most ``rows / (counters + 1)``
+and the largest merged count picks a value within that margin of the true mode.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "column_name string, value string, approx_count bigint"
+
+
+def _prune(summary: dict[str, int], counters: int) -> dict[str, int]:
+    if len(summary) <= counters:
+        return summary
+    cut = sorted(summary.values(), reverse=True)[counters]
+    return {v: n - cut for v, n in summary.items() if n - cut > 0}
+
+
+def _summarize(columns: Sequence[str], counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict[str, dict[str, int]] = {c: {} for c in columns}
+        for pdf in batches:
+            for c in columns:
+                s = pdf[c]
+                counts = s[s.notna() & (s != "")].value_counts()
+                summary = state[c]
+                for value, n in counts.items():
+                    summary[value] = summary.get(value, 0) + int(n)
+                state[c] = _prune(summary, counters)
+        rows = [(c, v, n) for c, summary in state.items() for v, n in summary.items()]
+        yield pd.DataFrame(rows, columns=["column_name", "value", "approx_count"])
+    return run
+
+
+def frequent_value_summary(df: DataFrame, columns: Sequence[str], counters: int = 1000) -> DataFrame:
+    """Merged Misra-Gries counts: (column_name, value, approx_count), undercounting by <= rows/(counters+1)."""
+    per_task = df.select(*columns).mapInPandas(_summarize(list(columns), counters), SUMMARY_SCHEMA)
+    return per_task.groupBy("column_name", "value").agg(F.sum("approx_count").alias("approx_count"))
+
+
+def approx_modes(df: DataFrame, columns: Sequence[str], counters: int = 1000) -> DataFrame:
+    """(column_name, mode_value, approx_count) per column with a non-missing value."""
+    summary = frequent_value_summary(df, columns, counters)
+    best = F.min_by(F.struct("value", "approx_count"), F.struct(-F.col("approx_count"), F.col("value")))
+    return summary.groupBy("column_name").agg(best.alias("m")).select(
+        "column_name", F.col("m.value").alias("mode_value"), F.col("m.approx_count").alias("approx_count"))
