@@ -35,10 +35,17 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*list(names))
 
 
+def keep_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Keep columns by position, so names differing only in case are told apart exactly."""
+    names = df.columns
+    slots = [f"_c{i}" for i in range(len(names))]
+    return df.toDF(*slots).select(*[slots[i] for i in positions]).toDF(*[names[i] for i in positions])
+
+
 def drop_by_pattern(df: DataFrame, substrings: Sequence[str] = ("AVG", "MODE", "MEDI")) -> DataFrame:
     """Drop every column whose name contains one of the substrings (case-sensitive)."""
-    doomed = [c for c in df.columns if any(s in c for s in substrings)]
-    return df.drop(*doomed) if doomed else df
+    keep = [i for i, c in enumerate(df.columns) if not any(s in c for s in substrings)]
+    return df if len(keep) == len(df.columns) else keep_positions(df, keep)
 
 
 def split_by_label(df: DataFrame, label: str = "label",

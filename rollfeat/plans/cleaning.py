@@ -13,6 +13,8 @@ are written under the session's work folder; the job returns the written table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollfeat.operators.columns import drop_by_pattern, move_last, rename_columns, tag_unlabelled
@@ -77,14 +79,21 @@ def clean_one(spark: SparkSession, data_dir: str, name: str, out_dir: str | None
     return write_cleaned(spark, name, cleaned, fills, out_dir)
 
 
-def clean_all(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Clean the eight tables into ``out_dir``; return the written tables and the fill report."""
-    tables: dict[str, DataFrame] = {}
-    report: list[tuple] = []
-    for name in CREDIT_TABLES:
+def clean_all(spark: SparkSession, data_dir: str, out_dir: str,
+              concurrency: int = len(CREDIT_TABLES)) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Clean the eight tables into ``out_dir``; return the written tables and the fill report.
+
+    Each table is cleaned with its own statistics only, so the tables are independent and their
+    Spark jobs are submitted concurrently from a small thread pool.
+    """
+    def one(name: str) -> tuple[DataFrame, list[tuple]]:
         cleaned, fills = clean_table(read_table(spark, data_dir, name), TABLE_ROLES[name])
-        tables[name] = write_cleaned(spark, name, cleaned, fills, out_dir)
-        report.extend(fills.to_rows(name))
+        return write_cleaned(spark, name, cleaned, fills, out_dir), fills.to_rows(name)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        results = dict(zip(CREDIT_TABLES, pool.map(one, CREDIT_TABLES)))
+    tables = {name: results[name][0] for name in CREDIT_TABLES}
+    report = [row for name in CREDIT_TABLES for row in results[name][1]]
     return tables, spark.createDataFrame(report, REPORT_SCHEMA)
 
 
