@@ -4,7 +4,8 @@ Fitting is separate from applying, so the fill values can be kept, saved and reu
 example to clean rows that arrive later with the statistics of the original table).
 
 Fitting costs two passes over the table regardless of its width: one aggregation that
-computes every numeric mean and every missing count together, and one that counts
+computes every numeric mean and every missing count together (rows become (column, value,
+missing) entries grouped by column, so the aggregate stays narrow), and one that counts
 (column, value) pairs of the text columns after an unpivot. The second aggregation combines
 map-side, so a value held by a third of the rows reaches the shuffle once per map task. Only the
 fitted state (one value per column) comes back to the driver.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollfeat.functions.columns import column_role, is_integral, is_missing, present_value
+from rollfeat.functions.columns import column_role, is_integral, is_missing, is_numeric, present_value
 
 
 @dataclass
@@ -56,6 +57,20 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def column_entries(df: DataFrame, fields: Sequence[T.StructField], numeric_value: bool = True) -> DataFrame:
+    """One row per (input row, column): ``column_name``, ``value`` and ``missing``.
+
+    ``value`` is the present value as double (NULL when missing or when ``numeric_value`` is off).
+    """
+    entries = []
+    for f in fields:
+        value = (present_value(f.name, f.dataType).cast("double") if numeric_value and is_numeric(f.dataType)
+                 else F.lit(None).cast("double"))
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), value.alias("value"),
+                                is_missing(f.name, f.dataType).alias("missing")))
+    return df.select(F.inline(F.array(*entries)))
+
+
 def text_value_counts(df: DataFrame, columns: Sequence[str], skip_missing: bool = False) -> DataFrame:
     """(column_name, value, row_count) for every value of every listed text column.
 
@@ -91,16 +106,17 @@ def fit_fill_values(df: DataFrame, numeric: Sequence[str] | None = None,
     if text is None:
         text = [c for c, r in roles.items() if r == "categorical"]
 
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    exprs += [F.count_if(is_missing(c, types[c])).alias(f"m{i}") for i, c in enumerate(df.columns)]
-    exprs += [F.avg(present_value(c, types[c])).alias(f"a{i}") for i, c in enumerate(numeric)]
-    stats = df.agg(*exprs).first()
-
-    fills = FillValues(roles=roles, rows=int(stats["__rows"]))
-    fills.missing = {c: int(stats[f"m{i}"]) for i, c in enumerate(df.columns)}
-    for i, c in enumerate(numeric):
-        mean = stats[f"a{i}"]
-        if mean is None or (isinstance(mean, float) and math.isnan(mean)):
+    wanted = set(numeric)
+    entries = column_entries(df, df.schema.fields)
+    stats = {r.column_name: r for r in entries.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("missing").alias("missing"),
+        F.avg("value").alias("mean")).collect()}
+
+    fills = FillValues(roles=roles, rows=max((r.rows for r in stats.values()), default=0))
+    fills.missing = {c: int(stats[c].missing) if c in stats else 0 for c in df.columns}
+    for c in numeric:
+        mean = stats[c].mean if c in stats else None
+        if c not in wanted or mean is None or (isinstance(mean, float) and math.isnan(mean)):
             continue
         fills.numeric[c] = int(math.trunc(mean)) if is_integral(types[c]) else float(mean)
 

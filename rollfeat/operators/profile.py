@@ -1,27 +1,24 @@
 """Column profiles: roles, missing counts, value counts, modes, numeric summaries and sketches.
 
-Each profile of a table is one aggregation over it, however many columns it has: the per-column
-statistics are computed side by side in a single ``agg`` and then turned into one row per column
-with ``inline`` (no per-column actions, no driver loop over the data).
+Each profile of a table is one aggregation over it, however many columns it has. Rows are
+turned into (column, value, missing flag) entries with ``inline`` and grouped by column: the
+aggregate stays narrow (a handful of functions, inside whole-stage code generation) instead of
+one function per column and statistic, and map-side partial aggregation leaves one partial row
+per column and task for the shuffle. No per-column actions, no driver loop over the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfeat.functions.columns import (
     KEY_PREFIX, column_role, is_missing, is_numeric, is_text, present_value, type_name,
 )
-from rollfeat.operators.impute import modes_from_counts, text_value_counts
-
-
-def _long(df: DataFrame, structs: list[Column]) -> DataFrame:
-    """Turn one wide row of per-column structs into one row per struct."""
-    return df.select(F.inline(F.array(*structs)))
+from rollfeat.operators.impute import column_entries, modes_from_counts, text_value_counts
 
 
 def _empty(df: DataFrame, schema: str) -> DataFrame:
@@ -40,13 +37,15 @@ def column_roles(spark: SparkSession, table_name: str, df: DataFrame,
 def missing_profile(table_name: str, df: DataFrame, labels: tuple[str, ...] = ("TARGET",)) -> DataFrame:
     """(table_name, column_name, role, row_count, missing_count) for columns with a missing value."""
     fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("__rows"),
-                    *[F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)])
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.lit(column_role(f.name, f.dataType, labels=labels)).alias("role"),
-                        F.col("__rows").alias("row_count"), F.col(f"m{i}").alias("missing_count"))
-               for i, f in enumerate(fields)]
-    return _long(counts, structs).where(F.col("missing_count") > 0)
+    if not fields:
+        return _empty(df, "table_name string, column_name string, role string, row_count bigint, missing_count bigint")
+    roles = F.create_map(*[x for f in fields
+                           for x in (F.lit(f.name), F.lit(column_role(f.name, f.dataType, labels=labels)))])
+    counts = column_entries(df, fields, numeric_value=False).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if("missing").alias("missing_count"))
+    return counts.where(F.col("missing_count") > 0).select(
+        F.lit(table_name).alias("table_name"), "column_name", roles[F.col("column_name")].alias("role"),
+        "row_count", "missing_count")
 
 
 def table_shape(table_name: str, df: DataFrame) -> DataFrame:
@@ -82,50 +81,37 @@ def numeric_summary(table_name: str, df: DataFrame) -> DataFrame:
     if not fields:
         return _empty(df, "table_name string, column_name string, value_count bigint, missing_count bigint, "
                           "min_value double, max_value double, mean_value double, stddev_value double")
-    exprs = []
-    for i, f in enumerate(fields):
-        v = present_value(f.name, f.dataType).cast("double")
-        exprs += [F.count(v).alias(f"n{i}"), F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}"),
-                  F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.avg(v).alias(f"mu{i}"),
-                  F.stddev_samp(v).alias(f"sd{i}")]
-    stats = df.agg(*exprs)
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.col(f"n{i}").alias("value_count"), F.col(f"m{i}").alias("missing_count"),
-                        F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
-                        F.col(f"mu{i}").alias("mean_value"), F.col(f"sd{i}").alias("stddev_value"))
-               for i, f in enumerate(fields)]
-    return _long(stats, structs)
+    stats = column_entries(df, fields).groupBy("column_name").agg(
+        F.count("value").alias("value_count"), F.count_if("missing").alias("missing_count"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("stddev_value"))
+    return stats.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def approx_cardinality(table_name: str, df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate (2^13 registers, about 1.2% standard error) of the distinct non-NULL values of every text column."""
+    """HyperLogLog++ estimate (2^13 registers, about 1.2% standard error) of the distinct non-NULL
+    values of every text column."""
     texts = [f.name for f in df.schema.fields if is_text(f.dataType)]
     if not texts:
         return _empty(df, "table_name string, column_name string, approx_distinct bigint")
-    stats = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(texts)])
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.col(f"d{i}").alias("approx_distinct")) for i, c in enumerate(texts)]
-    return _long(stats, structs)
+    long = df.select(*texts).unpivot([], texts, "column_name", "value")
+    return long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct")).select(
+        F.lit(table_name).alias("table_name"), "column_name", "approx_distinct")
 
 
 def approx_quantiles(table_name: str, df: DataFrame, probabilities: Sequence[float] = (0.25, 0.5, 0.75),
                      accuracy: int = 10_000, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Greenwald-Khanna quantile estimates (rank error at most n / accuracy) of numeric non-key columns."""
     fields = [f for f in df.schema.fields if is_numeric(f.dataType) and not f.name.startswith(key_prefix)]
+    names = [f"q{int(p * 100)}" for p in probabilities]
     if not fields:
-        quantile_cols = ", ".join(f"q{int(p * 100)} double" for p in probabilities)
-        return _empty(df, f"table_name string, column_name string, value_count bigint, {quantile_cols}")
-    exprs = []
-    for i, f in enumerate(fields):
-        v = present_value(f.name, f.dataType).cast("double")
-        exprs += [F.count(v).alias(f"n{i}"),
-                  F.percentile_approx(v, list(probabilities), accuracy).alias(f"q{i}")]
-    stats = df.agg(*exprs)
-    structs = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.col(f"n{i}").alias("value_count"),
-                        *[F.col(f"q{i}")[j].alias(f"q{int(p * 100)}") for j, p in enumerate(probabilities)])
-               for i, f in enumerate(fields)]
-    return _long(stats, structs)
+        return _empty(df, "table_name string, column_name string, value_count bigint, "
+                          + ", ".join(f"{n} double" for n in names))
+    stats = column_entries(df, fields).groupBy("column_name").agg(
+        F.count("value").alias("value_count"),
+        F.percentile_approx("value", list(probabilities), accuracy).alias("q"))
+    return stats.select(F.lit(table_name).alias("table_name"), "column_name", "value_count",
+                        *[F.col("q")[j].alias(n) for j, n in enumerate(names)])
 
 
 def text_columns_of(df: DataFrame) -> list[str]:

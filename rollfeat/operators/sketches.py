@@ -10,12 +10,18 @@ and the largest merged count picks a value within that margin of the true mode.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task summary functions travel to the executors by value, so the Python workers need
+# only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "column_name string, value string, approx_count bigint"
 
 

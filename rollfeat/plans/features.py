@@ -25,7 +25,7 @@ from rollfeat.functions.columns import is_missing, is_text
 from rollfeat.functions.sqltext import ddl_columns
 from rollfeat.operators.columns import split_by_label
 from rollfeat.operators.encode import CategoryEncoder, apply_encoder, assemble_features, category_map, fit_encoder
-from rollfeat.operators.impute import FillValues, apply_fill_values, fit_fill_values
+from rollfeat.operators.impute import FillValues, apply_fill_values, column_entries, fit_fill_values
 from rollfeat.plans.applications import engineer_applications
 from rollfeat.plans.cleaning import clean_all
 from rollfeat.plans.rollups import (
@@ -72,12 +72,10 @@ def feature_missing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame
     """
     table = feature_table_job(spark, data_dir)
     fields = [f for f in table.schema.fields if not (is_text(f.dataType) and f.name.endswith("_MTD1"))]
-    counts = table.agg(F.count(F.lit(1)).alias("__rows"),
-                       *[F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)])
-    structs = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("missing_count"),
-                        F.try_divide(F.col(f"m{i}").cast("double"), F.col("__rows")).alias("missing_share"))
-               for i, f in enumerate(fields)]
-    return counts.select(F.inline(F.array(*structs))).where(F.col("missing_count") > 0)
+    counts = column_entries(table, fields, numeric_value=False).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("missing").alias("missing_count"))
+    return counts.where(F.col("missing_count") > 0).select(
+        "column_name", "missing_count", (F.col("missing_count") / F.col("rows")).alias("missing_share"))
 
 
 # ---------------------------------------------------------------------------------------------
