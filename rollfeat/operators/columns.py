@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollfeat.functions.columns import is_missing
+
 UNLABELLED = -23
 
 
@@ -72,6 +74,11 @@ def stack_labelled(train: DataFrame, test: DataFrame, target: str = "TARGET",
     return left.unionByName(right)
 
 
+def missing_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is missing for its type (NULL, empty text, or NaN when floating)."""
+    return df.where(is_missing(column, df.schema[column].dataType))
+
+
 def select_with_aliases(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select columns under new names, in the mapping's order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])

@@ -88,14 +88,20 @@ def numeric_summary(table_name: str, df: DataFrame) -> DataFrame:
     return stats.select(F.lit(table_name).alias("table_name"), "*")
 
 
-def approx_cardinality(table_name: str, df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate (2^13 registers, about 1.2% standard error) of the distinct non-NULL
-    values of every text column."""
+def distinct_estimate(column: str, lg_nominal_entries: int = 14):
+    """Theta-sketch distinct count of the non-NULL values: exact while they number fewer than
+    2^lg_nominal_entries, about 1/sqrt(2^lg_nominal_entries) relative error beyond (0.8% at 14)."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_nominal_entries))
+
+
+def approx_cardinality(table_name: str, df: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values of every text column, from one bounded sketch per column."""
     texts = [f.name for f in df.schema.fields if is_text(f.dataType)]
     if not texts:
         return _empty(df, "table_name string, column_name string, approx_distinct bigint")
     long = df.select(*texts).unpivot([], texts, "column_name", "value")
-    return long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct")).select(
+    return long.groupBy("column_name").agg(
+        distinct_estimate("value", lg_nominal_entries).cast("bigint").alias("approx_distinct")).select(
         F.lit(table_name).alias("table_name"), "column_name", "approx_distinct")
 
 

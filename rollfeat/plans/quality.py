@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollfeat.operators.profile import distinct_estimate
 from rollfeat.sources.tables import BUREAU_KEY, CREDIT_TABLES, ENTITY_KEY, read_table
 
 # History tables that carry the applicant key, with the count column each gets in reports.
@@ -123,12 +124,13 @@ def bureau_accounts_without_balance_job(spark: SparkSession, data_dir: str) -> D
     return per_applicant.withColumn("dropped_from_bureau_features", F.col("accounts_with_balance") == 0)
 
 
-def approx_distinct_applicants_job(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct applicants per table that carries the applicant key."""
+def approx_distinct_applicants_job(spark: SparkSession, data_dir: str, lg_nominal_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of the distinct applicants per table that carries the applicant key."""
     tables = [t for t in CREDIT_TABLES if t != "bureau_balance"]
     return reduce(DataFrame.unionByName, [
-        read_table(spark, data_dir, t).agg(F.lit(t).alias("table_name"),
-                                           F.approx_count_distinct(ENTITY_KEY, rsd).alias("approx_applicants"))
+        read_table(spark, data_dir, t).agg(
+            F.lit(t).alias("table_name"),
+            distinct_estimate(ENTITY_KEY, lg_nominal_entries).cast("bigint").alias("approx_applicants"))
         for t in tables
     ])
 

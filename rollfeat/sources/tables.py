@@ -133,3 +133,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str,
                 names: Iterable[str] = CREDIT_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet dataset (replacing it by default) and return it as written."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
