@@ -126,12 +126,33 @@ class CategoryEncoder:
         return cls({c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()})
 
 
-def fit_encoder(df: DataFrame, columns: Sequence[str] | None = None) -> CategoryEncoder:
-    """Fit the category maps of the text columns (all of them by default), in column order."""
+# Largest category map the encoder brings to the driver; one-hot arrays wider than this are not useful.
+MAX_CATEGORIES = 100_000
+
+
+class TooManyCategories(ValueError):
+    """A text column has more distinct values than one-hot encoding is meant for."""
+
+
+def fit_encoder(df: DataFrame, columns: Sequence[str] | None = None,
+                max_categories: int = MAX_CATEGORIES) -> CategoryEncoder:
+    """Fit the category maps of the text columns (all of them by default), in column order.
+
+    The map's size is checked on the cluster before it is collected: a column with more than
+    ``max_categories`` distinct values raises ``TooManyCategories`` instead of pulling an
+    unbounded map into the driver.
+    """
     columns = list(columns) if columns is not None else text_columns(df)
     if not columns:
         return CategoryEncoder({})
-    fitted = CategoryEncoder.from_map(category_map(df, columns))
+    index_map = category_map(df, columns).where(F.col("value").isNotNull()).persist()
+    try:
+        widest = index_map.groupBy("column_name").count().orderBy(F.desc("count")).first()
+        if widest is not None and widest["count"] > max_categories:
+            raise TooManyCategories(f"{widest['column_name']} has {widest['count']} distinct values")
+        fitted = CategoryEncoder.from_map(index_map)
+    finally:
+        index_map.unpersist()
     return CategoryEncoder({c: fitted.labels.get(c, []) for c in columns})
 
 

@@ -168,3 +168,11 @@ def test_frequent_value_sketch_finds_mode(spark):
     out = approx_modes(df, ["s"], counters=50).collect()[0]
     assert out.mode_value == "hot"
     assert abs(out.approx_count - 500) <= len(rows) / 51
+
+
+def test_encoder_refuses_unbounded_maps(spark):
+    from rollfeat.operators.encode import TooManyCategories
+    df = spark.range(50).select(F.col("id").cast("string").alias("s"))
+    with pytest.raises(TooManyCategories):
+        fit_encoder(df, max_categories=10)
+    assert fit_encoder(df, max_categories=50).size("s") == 50
