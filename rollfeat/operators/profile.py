@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfeat.functions.columns import (
-    KEY_PREFIX, column_role, is_missing, is_numeric, is_text, present_value, type_name,
+    KEY_PREFIX, column_role, is_numeric, is_text, type_name,
 )
 from rollfeat.operators.impute import column_entries, modes_from_counts, text_value_counts
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollfeat.functions.sqltext import ddl_columns
 from rollfeat.session import new_run_dir

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollfeat.functions.columns import is_missing, is_text
+from rollfeat.functions.columns import is_text
 from rollfeat.functions.sqltext import ddl_columns
 from rollfeat.operators.columns import split_by_label
 from rollfeat.operators.encode import CategoryEncoder, apply_encoder, assemble_features, category_map, fit_encoder
@@ -93,10 +93,6 @@ def fit_feature_fills(encoded: DataFrame) -> FillValues:
     return fills
 
 
-def _numeric_type(f) -> bool:
-    return f.dataType.typeName() in ("integer", "long", "double", "float", "short", "byte")
-
-
 def encode_feature_table(features: DataFrame) -> tuple[DataFrame, CategoryEncoder, FillValues]:
     """One-hot encode every text column and fill remaining numeric gaps; return the fitted state too."""
     encoder = fit_encoder(features)

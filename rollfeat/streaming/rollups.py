@@ -11,7 +11,7 @@ restart from the checkpoint neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +133,3 @@ def run_bureau_two_level_streams(spark: SparkSession, bureau_dir: str, bureau_sc
                       files_per_batch)
     return bureau_rollup_from_state(spark, f"{work_dir}/accounts", stats)
 
-
-def key_columns(schema: T.StructType, keys: Sequence[str]) -> list[str]:
-    return [f.name for f in schema.fields if f.name in set(keys)]
