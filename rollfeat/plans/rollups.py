@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollfeat.functions.sqltext import nan_as_null
+from rollfeat.functions.sqltext import ddl_columns, nan_as_null
 from rollfeat.operators.aggregate import aggregate_by_spec, all_numeric_spec, first_text_columns
 from rollfeat.operators.columns import rename_columns
-from rollfeat.sources.tables import BUREAU_KEY, ENTITY_KEY, read_table
+from rollfeat.sources.tables import BUREAU_KEY, ENTITY_KEY, SCHEMA_DDL, read_table
 
 # Renames applied before rolling up, so names stay unique in the joined feature table.
 PREVIOUS_RENAMES = {"AMT_ANNUITY": "AMT_ANNUITY_PREV_APP", "NAME_CONTRACT_STATUS": "NAME_CONTRACT_STATUS_PREV_APP"}
@@ -218,6 +218,16 @@ FROM b JOIN acct ON b.SK_ID_BUREAU = acct.SK_ID_BUREAU
 GROUP BY b.SK_ID_CURR
 """
 
+def _first_text_sql(table: str, order: list[str], renames: dict[str, str]) -> tuple[str, list[str]]:
+    """A CTE body picking, per applicant, the text values of its first row by ``order`` (NULLs first)."""
+    texts = [c for c, t in ddl_columns(SCHEMA_DDL[table]) if t == "string"]
+    keys = ", ".join(f"{c} ASC NULLS FIRST" for c in order + texts)
+    cols = ", ".join(f"{c} AS {renames.get(c, c)}_MTD1" for c in texts)
+    body = (f"SELECT SK_ID_CURR, {cols} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY SK_ID_CURR ORDER BY {keys}) "
+            f"AS rn FROM {table}) WHERE rn = 1")
+    return body, [f"{renames.get(c, c)}_MTD1" for c in texts]
+
+
 PREVIOUS_APPLICATION_ROLLUP_NUMERIC_SQL = f"""
 SELECT SK_ID_CURR,
        MAX({_p('AMT_ANNUITY')}) AS AMT_ANNUITY_PREV_APP_MTD1, AVG({_p('AMT_ANNUITY')}) AS AMT_ANNUITY_PREV_APP_MTD2,
@@ -268,3 +278,27 @@ SELECT SK_ID_CURR,
 FROM i
 GROUP BY SK_ID_CURR
 """
+
+_PREV_TEXT, _PREV_TEXT_COLS = _first_text_sql("previous_application", ["SK_ID_PREV"], PREVIOUS_RENAMES)
+PREVIOUS_APPLICATION_ROLLUP_SQL = (
+    f"WITH n AS ({PREVIOUS_APPLICATION_ROLLUP_NUMERIC_SQL}), t AS ({_PREV_TEXT}) "
+    f"SELECT n.*, {', '.join('t.' + c for c in _PREV_TEXT_COLS)} FROM n JOIN t ON n.SK_ID_CURR IS NOT DISTINCT FROM t.SK_ID_CURR"
+)
+
+
+def _card_sql() -> str:
+    columns = [(c, t) for c, t in ddl_columns(SCHEMA_DDL["credit_card_balance"])
+               if t != "string" and not c.startswith("SK_ID_")]
+    stats = []
+    for c, t in columns:
+        v = nan_as_null(c) if t == "double" else c
+        total = f"CAST(SUM({v}) AS BIGINT)" if t in ("int", "bigint") else f"SUM({v})"
+        stats += [f"MIN({v}) AS {c}_MTD1", f"MAX({v}) AS {c}_MTD2", f"AVG({v}) AS {c}_MTD3",
+                  f"VAR_SAMP({v}) AS {c}_MTD4", f"{total} AS {c}_MTD5"]
+    text, text_cols = _first_text_sql("credit_card_balance", ["SK_ID_PREV", "MONTHS_BALANCE"], {})
+    return (f"WITH n AS (SELECT SK_ID_CURR, {', '.join(stats)} FROM credit_card_balance GROUP BY SK_ID_CURR), "
+            f"t AS ({text}) SELECT n.*, {', '.join('t.' + c for c in text_cols)} "
+            f"FROM n JOIN t ON n.SK_ID_CURR IS NOT DISTINCT FROM t.SK_ID_CURR")
+
+
+CREDIT_CARD_ROLLUP_SQL = _card_sql()

@@ -14,6 +14,9 @@ CASES = [
     ("bureau_two_level_rollup", rollups.bureau_two_level_rollup_job, rollups.BUREAU_TWO_LEVEL_ROLLUP_SQL, ["SK_ID_CURR"]),
     ("pos_cash_rollup", rollups.pos_cash_rollup_job, rollups.POS_CASH_ROLLUP_SQL, ["SK_ID_CURR"]),
     ("installments_rollup", rollups.installments_rollup_job, rollups.INSTALLMENTS_ROLLUP_SQL, ["SK_ID_CURR"]),
+    ("previous_application_rollup", rollups.previous_application_rollup_job, rollups.PREVIOUS_APPLICATION_ROLLUP_SQL,
+     ["SK_ID_CURR"]),
+    ("credit_card_rollup", rollups.credit_card_rollup_job, rollups.CREDIT_CARD_ROLLUP_SQL, ["SK_ID_CURR"]),
     ("application_engineered", applications.application_engineered_job, applications.APPLICATION_ENGINEERED_SQL, ["SK_ID_CURR"]),
     ("stack_applications", applications.stack_applications_job, applications.STACK_APPLICATIONS_SQL, ["SK_ID_CURR"]),
     ("label_distribution", applications.label_distribution_job, applications.LABEL_DISTRIBUTION_SQL, ["TARGET"]),
