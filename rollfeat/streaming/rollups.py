@@ -64,7 +64,7 @@ def run_rollup_stream(spark: SparkSession, table: str, source_dir: str, schema:
     query = start_update_stream(aggregated, f"{work_dir}/checkpoint", f"{work_dir}/changelog")
     query.awaitTermination()
     columns = [c for c in aggregated.columns if c != key]
-    return latest_rows(spark, f"{work_dir}/changelog", [key], columns).select(*aggregated.columns)
+    return latest_rows(spark, f"{work_dir}/changelog", [key], columns, aggregated.schema).select(*aggregated.columns)
 
 
 def missing_counts(df: DataFrame, table: str) -> DataFrame:

@@ -9,10 +9,12 @@ per key, which combines map-side; no key's history is ever gathered into one tas
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
@@ -30,16 +32,22 @@ def batch_writer(table_dir: str, prepare=None):
 
 
 def written_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    """Batch ids already present in a changelog table."""
+    """Batch ids already present in a changelog table, from its file listing (no data is read)."""
     try:
-        rows = spark.read.parquet(table_dir).select(BATCH).distinct().collect()
+        files = spark.read.parquet(table_dir).inputFiles()
     except Exception:
         return set()
-    return {r[0] for r in rows}
+    return {int(m.group(1)) for m in (re.search(rf"{BATCH}=(\d+)", f) for f in files) if m}
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current row of every key: the one from the highest batch that wrote it."""
+def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str], columns: Sequence[str],
+                schema: T.StructType | None = None) -> DataFrame:
+    """Current row of every key: the one from the highest batch that wrote it.
+
+    A changelog with no batch yet reads as an empty table of ``schema`` when one is given.
+    """
+    if schema is not None and not written_batches(spark, table_dir):
+        return spark.createDataFrame([], T.StructType([schema[c] for c in [*keys, *columns]]))
     log = spark.read.parquet(table_dir)
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("__row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns])

@@ -53,3 +53,12 @@ def test_stream_ingest_keeps_every_row_once(spark, small_dir):
     run_ingest_stream(spark, landing, table.schema, target, checkpoint, files_per_batch=1)
     out = run_ingest_stream(spark, landing, table.schema, target, checkpoint, files_per_batch=1)
     assert out.exceptAll(table).count() == 0 and table.exceptAll(out).count() == 0
+
+
+def test_stream_with_nothing_arrived_is_empty(spark, small_dir):
+    table = read_table(spark, small_dir, "pos_cash_balance")
+    work = _scratch()
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    out = run_rollup_stream(spark, "pos_cash_balance", landing, table.schema, os.path.join(work, "state"))
+    assert out.count() == 0 and out.columns == rollups.pos_cash_rollup(table).columns
