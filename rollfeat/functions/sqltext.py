@@ -1,4 +1,4 @@
-"""Helpers that write the reference SQL (DuckDB dialect) used to check the jobs.
+"""Helpers that write the check SQL (DuckDB dialect) stating what the jobs return.
 
 NaN is detected through its text form: DuckDB may fold ``isnan`` to false from Parquet
 statistics that leave NaN out, while the cast is always evaluated.

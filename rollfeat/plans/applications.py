@@ -108,7 +108,7 @@ def train_test_category_drift_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Check SQL (DuckDB dialect).
 
 _TRAIN_COLUMNS = ddl_columns(SCHEMA_DDL["application_train"])
 _TEST_COLUMNS = ddl_columns(SCHEMA_DDL["application_test"])

@@ -125,7 +125,7 @@ def clean_all_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), generated from the declared schemas.
+# Check SQL (DuckDB dialect), generated from the declared schemas.
 
 
 def _shaped_columns(name: str) -> list[tuple[str, str, str]]:

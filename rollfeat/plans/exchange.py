@@ -57,7 +57,7 @@ def ingest_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Check SQL (DuckDB dialect).
 
 
 def _guess_sql(table: str, position: int, column: str, type_name: str) -> str:

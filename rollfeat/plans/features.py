@@ -180,7 +180,7 @@ def apply_saved_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Check SQL (DuckDB dialect).
 
 _APP_TEXT = [c for c, t in ddl_columns(SCHEMA_DDL["application_test"]) if t == "string"]
 _STACKED_APPS = ("apps AS (SELECT * EXCLUDE (TARGET) FROM application_train "

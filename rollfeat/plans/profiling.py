@@ -76,7 +76,7 @@ def approx_column_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), generated from the declared schemas.
+# Check SQL (DuckDB dialect), generated from the declared schemas.
 
 
 def _role(name: str, type_name: str) -> str:

@@ -136,7 +136,7 @@ def approx_distinct_applicants_job(spark: SparkSession, data_dir: str, lg_nomina
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Check SQL (DuckDB dialect).
 
 _APPS = "(SELECT SK_ID_CURR FROM application_train UNION SELECT SK_ID_CURR FROM application_test)"
 

@@ -168,7 +168,7 @@ def bureau_two_level_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the jobs return, over views named like the tables.
+# Check SQL (DuckDB dialect) stating what the jobs return, over views named like the tables.
 
 
 _p = nan_as_null

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns (DuckDB over the same tables)."""
+"""Every job that has check SQL returns exactly what the SQL returns (DuckDB over the same tables)."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def _folders(root: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql, keys):
+def test_job_matches_check_sql(spark, data_root, name, job, sql, keys):
     for folder in _folders(data_root):
         actual = spark_frame(job(spark, folder))
         expected = duckdb_frame(sql, folder)
@@ -87,7 +87,7 @@ def _arrays_equal(actual, expected, key):
     (features.one_hot_encode_applications_job, features.ONE_HOT_ENCODE_APPLICATIONS_SQL),
     (features.apply_saved_encoding_job, features.APPLY_SAVED_ENCODING_SQL),
 ], ids=["one_hot_encode_applications", "apply_saved_encoding"])
-def test_one_hot_arrays_match_reference_sql(spark, data_root, job, sql):
+def test_one_hot_arrays_match_check_sql(spark, data_root, job, sql):
     for folder in _folders(data_root):
         _arrays_equal(spark_frame(job(spark, folder)), duckdb_frame(sql, folder), ["SK_ID_CURR"])
 
