@@ -120,7 +120,8 @@ STACK_APPLICATIONS_SQL = (
 )
 
 
-def _ratio_sql(num: str, den: str, plus_one: bool) -> str:
+def ratio_sql(num: str, den: str, plus_one: bool) -> str:
+    """A ratio in check SQL: NULL for a zero, NULL or NaN operand."""
     n = nan_as_null(f"CAST({num} AS DOUBLE)")
     d = nan_as_null(f"CAST({den} AS DOUBLE)")
     if plus_one:
@@ -134,7 +135,7 @@ APPLICATION_ENGINEERED_SQL = (
     "DAYS_LAST_PHONE_CHANGE FROM (SELECT * EXCLUDE (TARGET) FROM application_train UNION ALL BY NAME "
     "SELECT * FROM application_test)) "
     f"SELECT SK_ID_CURR, DAYS_EMPLOYED, "
-    + ", ".join(f"{_ratio_sql(*spec)} AS {name}" for name, spec in RATIO_FEATURES.items())
+    + ", ".join(f"{ratio_sql(*spec)} AS {name}" for name, spec in RATIO_FEATURES.items())
     + " FROM a"
 )
 
