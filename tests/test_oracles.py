@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_frames_match, duckdb_frame, spark_frame
-from rollfeat.plans import applications, cleaning, exchange, features, profiling, quality, rollups
+from rollfeat.plans import applications, cleaning, exchange, features, profiling, quality, rollups, steps
 
 CASES = [
     ("bureau_balance_account_stats", rollups.bureau_account_stats_job, rollups.BUREAU_ACCOUNT_STATS_SQL, ["SK_ID_BUREAU"]),
@@ -52,6 +52,23 @@ CASES = [
      ["column_name", "value"]),
     ("infer_raw_schemas", exchange.infer_raw_schemas_job, exchange.INFER_RAW_SCHEMAS_SQL, ["table_name", "column_name"]),
     ("ingest_raw_tables", exchange.ingest_raw_tables_job, exchange.INGEST_RAW_TABLES_SQL, ["table_name"]),
+    ("parquet_sink", steps.parquet_sink_job, steps.PARQUET_SINK_SQL, ["SK_ID_BUREAU"]),
+    ("rename_columns", steps.rename_columns_job, steps.RENAME_COLUMNS_SQL, ["SK_ID_PREV"]),
+    ("label_last", steps.label_last_job, steps.LABEL_LAST_SQL, ["SK_ID_CURR"]),
+    ("tag_unlabelled", steps.tag_unlabelled_job, steps.TAG_UNLABELLED_SQL, ["SK_ID_CURR"]),
+    ("drop_columns", steps.drop_columns_job, steps.DROP_COLUMNS_SQL, None),
+    ("drop_by_pattern", steps.drop_by_pattern_job, steps.DROP_BY_PATTERN_SQL, ["SK_ID_CURR"]),
+    ("select_alias", steps.select_alias_job, steps.SELECT_ALIAS_SQL, ["SK_ID_BUREAU"]),
+    ("split_by_label", steps.split_by_label_job, steps.SPLIT_BY_LABEL_SQL, ["SK_ID_CURR"]),
+    ("missing_filter", steps.missing_filter_job, steps.MISSING_FILTER_SQL, ["SK_ID_CURR"]),
+    ("missing_by_role", steps.missing_by_role_job, steps.MISSING_BY_ROLE_SQL, ["table_name", "column_name"]),
+    ("row_count", steps.row_count_job, steps.ROW_COUNT_SQL, ["table_name"]),
+    ("column_means", steps.column_means_job, steps.COLUMN_MEANS_SQL, ["column_name"]),
+    ("top_frequent", steps.top_frequent_job, steps.TOP_FREQUENT_SQL, ["column_name", "rank"]),
+    ("null_invalid_values", steps.null_invalid_values_job, steps.NULL_INVALID_VALUES_SQL, ["SK_ID_CURR"]),
+    ("ratio_features", steps.ratio_features_job, steps.RATIO_FEATURES_SQL, ["SK_ID_CURR"]),
+    ("smoothed_ratio_features", steps.smoothed_ratio_features_job, steps.SMOOTHED_RATIO_FEATURES_SQL, ["SK_ID_CURR"]),
+    ("regression_rmse", steps.regression_rmse_job, steps.REGRESSION_RMSE_SQL, ["rows"]),
 ]
 
 
