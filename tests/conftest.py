@@ -41,7 +41,6 @@ def mid_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    work = tempfile.mkdtemp(prefix="rollfeat-test-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("rollfeat-tests")
@@ -50,9 +49,12 @@ def spark() -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
+    # The shared work folder comes from the session's spark.checkpoint.dir; only when that is
+    # unset does the test session get a temporary one of its own.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rollfeat-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
