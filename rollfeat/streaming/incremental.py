@@ -22,7 +22,7 @@ from rollfeat.functions.columns import present_value
 from rollfeat.plans.rollups import INSTALLMENTS_SPEC
 from rollfeat.session import new_run_dir
 from rollfeat.sources.tables import ENTITY_KEY, read_table
-from rollfeat.streaming.state import latest_rows, write_batch, written_batches
+from rollfeat.streaming.state import latest_rows, snapshot, write_batch, written_batches
 
 MOMENTS = ("n", "mean", "m2", "sum", "min", "max")
 
@@ -121,17 +121,24 @@ def batch_rows(df: DataFrame, column: str, low: float | None, high: float | None
 
 
 def incremental_installments_rollup(spark: SparkSession, installments: DataFrame, state_dir: str,
-                                    replay_last: bool = False) -> DataFrame:
-    """Feed the instalment table in yearly due-day batches and return the maintained rollup."""
+                                    replay_last: bool = False, snapshot_every: int = 4) -> DataFrame:
+    """Feed the instalment table in yearly due-day batches and return the maintained rollup.
+
+    Every ``snapshot_every`` applied batches the state is snapshotted, so later batches read
+    the snapshot and the few batches after it instead of the whole changelog.
+    """
     columns = list(INSTALLMENTS_SPEC)
     rows = installments.select(ENTITY_KEY, *columns)
     bounds = yearly_batch_bounds(spark, rows, "DAYS_INSTALMENT")
+    state_columns = [_m(c, m) for c in columns for m in MOMENTS]
     for batch_id, low, high in bounds:
-        apply_batch(spark, state_dir, batch_rows(rows, "DAYS_INSTALMENT", low, high), batch_id, ENTITY_KEY, columns)
+        applied = apply_batch(spark, state_dir, batch_rows(rows, "DAYS_INSTALMENT", low, high), batch_id,
+                              ENTITY_KEY, columns)
+        if applied and snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot(spark, state_dir, [ENTITY_KEY], state_columns, batch_id)
     if replay_last:
         batch_id, low, high = bounds[-1]
         apply_batch(spark, state_dir, batch_rows(rows, "DAYS_INSTALMENT", low, high), batch_id, ENTITY_KEY, columns)
-    state_columns = [_m(c, m) for c in columns for m in MOMENTS]
     state = latest_rows(spark, state_dir, [ENTITY_KEY], state_columns)
     return finalize(state, ENTITY_KEY, INSTALLMENTS_SPEC)
 

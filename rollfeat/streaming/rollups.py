@@ -33,11 +33,14 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
 
 
 def start_update_stream(aggregated: DataFrame, checkpoint: str, table_dir: str,
-                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a changelog table."""
+                        available_now: bool = True, name: str | None = None,
+                        keys: list[str] | None = None, snapshot_every: int = 8) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into a changelog table (snapshotted every few batches)."""
+    columns = [c for c in aggregated.columns if c not in set(keys or [])]
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(table_dir)))
+              .foreachBatch(batch_writer(table_dir, keys=keys, columns=columns,
+                                         snapshot_every=snapshot_every if keys else 0)))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -61,7 +64,7 @@ def run_rollup_stream(spark: SparkSession, table: str, source_dir: str, schema:
     """
     operator, key = ROLLUP_OPERATORS[table]
     aggregated = operator(file_stream(spark, source_dir, schema, files_per_batch))
-    query = start_update_stream(aggregated, f"{work_dir}/checkpoint", f"{work_dir}/changelog")
+    query = start_update_stream(aggregated, f"{work_dir}/checkpoint", f"{work_dir}/changelog", keys=[key])
     query.awaitTermination()
     columns = [c for c in aggregated.columns if c != key]
     return latest_rows(spark, f"{work_dir}/changelog", [key], columns, aggregated.schema).select(*aggregated.columns)

@@ -5,6 +5,10 @@ changed into its own partition ``batch_id=<n>``, overwriting that partition if t
 retried after a failure, so a replayed batch never counts twice. The current value of a key is
 its row in the highest batch that touched it. Readers take it with one ``max_by`` aggregation
 per key, which combines map-side; no key's history is ever gathered into one task.
+
+Every few batches the current rows are written as a snapshot (``<table>_snapshots/upto=<n>``);
+readers then union the latest snapshot with only the batches after it, which partition pruning
+on ``batch_id`` keeps from being read at all. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -24,13 +28,60 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
 
 
-def batch_writer(table_dir: str, prepare=None):
-    """A ``foreachBatch`` function that writes each micro-batch into its own partition."""
+def batch_writer(table_dir: str, prepare=None, keys: Sequence[str] | None = None,
+                 columns: Sequence[str] | None = None, snapshot_every: int = 0):
+    """A ``foreachBatch`` function that writes each micro-batch into its own partition.
+
+    With ``keys``, ``columns`` and ``snapshot_every``, every ``snapshot_every``-th batch also
+    snapshots the current rows.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(prepare(df) if prepare else df, table_dir, batch_id)
+        if snapshot_every and keys and (batch_id + 1) % snapshot_every == 0:
+            snapshot(df.sparkSession, table_dir, keys, columns, batch_id)
     return write
 
 
+def _snapshot_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """The batch id the newest snapshot covers, from the folder listing."""
+    try:
+        files = spark.read.parquet(_snapshot_dir(table_dir)).inputFiles()
+    except Exception:
+        return None
+    found = [int(m.group(1)) for m in (re.search(r"upto=(\d+)", f) for f in files) if m]
+    return max(found) if found else None
+
+
+def snapshot(spark: SparkSession, table_dir: str, keys: Sequence[str], columns: Sequence[str],
+             upto: int | None = None) -> int | None:
+    """Write the current rows as of batch ``upto`` (default: the last one) as a snapshot."""
+    batches = written_batches(spark, table_dir)
+    if not batches:
+        return None
+    upto = max(batches) if upto is None else upto
+    current = _latest(spark, table_dir, keys, columns, upto)
+    current.write.mode("overwrite").parquet(f"{_snapshot_dir(table_dir)}/upto={upto}")
+    return upto
+
+
+def _latest(spark: SparkSession, table_dir: str, keys: Sequence[str], columns: Sequence[str],
+            upto: int | None = None) -> DataFrame:
+    log = spark.read.parquet(table_dir)
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= upto)
+    base = latest_snapshot(spark, table_dir)
+    if base is not None and (upto is None or base <= upto):
+        snap = spark.read.parquet(f"{_snapshot_dir(table_dir)}/upto={base}").select(*keys, *columns)
+        log = snap.withColumn(BATCH, F.lit(base)).unionByName(
+            log.where(F.col(BATCH) > base).select(*keys, *columns, BATCH))
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("__row")
+    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns])
+
+
 def written_batches(spark: SparkSession, table_dir: str) -> set[int]:
     """Batch ids already present in a changelog table, from its file listing (no data is read)."""
     try:
@@ -48,6 +99,4 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str], column
     """
     if schema is not None and not written_batches(spark, table_dir):
         return spark.createDataFrame([], T.StructType([schema[c] for c in [*keys, *columns]]))
-    log = spark.read.parquet(table_dir)
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("__row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns])
+    return _latest(spark, table_dir, keys, columns)

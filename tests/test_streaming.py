@@ -21,8 +21,9 @@ def _scratch() -> str:
 def test_incremental_rollup_equals_batch_and_ignores_repeats(spark, small_dir):
     table = read_table(spark, small_dir, "installments_payments")
     state = os.path.join(_scratch(), "state")
-    once = spark_frame(incremental_installments_rollup(spark, table, state))
-    again = spark_frame(incremental_installments_rollup(spark, table, state, replay_last=True))
+    once = spark_frame(incremental_installments_rollup(spark, table, state, snapshot_every=2))
+    again = spark_frame(incremental_installments_rollup(spark, table, state, replay_last=True, snapshot_every=2))
+    assert os.path.isdir(state + "_snapshots")
     expected = spark_frame(rollups.installments_rollup(table))
     assert_frames_match(once, expected, ["SK_ID_CURR"], rel=1e-9)
     assert_frames_match(again, expected, ["SK_ID_CURR"], rel=1e-9)
