@@ -121,7 +121,7 @@ def batch_rows(df: DataFrame, column: str, low: float | None, high: float | None
 
 
 def incremental_installments_rollup(spark: SparkSession, installments: DataFrame, state_dir: str,
-                                    replay_last: bool = False, snapshot_every: int = 4) -> DataFrame:
+                                    replay_last: bool = False, snapshot_every: int = 8) -> DataFrame:
     """Feed the instalment table in yearly due-day batches and return the maintained rollup.
 
     Every ``snapshot_every`` applied batches the state is snapshotted, so later batches read
