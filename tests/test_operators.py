@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from rollfeat.functions.columns import column_role
 from rollfeat.operators.aggregate import aggregate_by_spec, first_text_columns
 from rollfeat.operators.columns import drop_by_pattern, split_by_label, stack_labelled
 from rollfeat.operators.encode import assemble_features, category_map, fit_encoder
-from rollfeat.operators.impute import fit_fill_values, impute
+from rollfeat.operators.impute import impute
 from rollfeat.operators.profile import missing_profile
 from rollfeat.operators.sketches import approx_modes
 from rollfeat.plans.applications import engineer_applications, null_invalid_values

@@ -5,9 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-import pytest
-
-from conftest import duckdb_frame, spark_frame
+from conftest import duckdb_frame
 from rollfeat.functions.sqltext import ddl_columns, nan_as_null
 from rollfeat.plans import profiling, quality
 from rollfeat.sources.tables import CREDIT_TABLES, SCHEMA_DDL
