@@ -31,24 +31,40 @@ ONEHOT_SUFFIX = "_ONEHOT_ENCODED"
 EXPLICIT_SLOTS = 256
 
 
-def category_map(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+# Largest category map the encoder ranks and brings to the driver; wider one-hot arrays are not useful.
+MAX_CATEGORIES = 100_000
+
+
+class TooManyCategories(ValueError):
+    """A text column has more distinct values than one-hot encoding is meant for."""
+
+
+def category_map(df: DataFrame, columns: Sequence[str] | None = None,
+                 max_categories: int | None = MAX_CATEGORIES) -> DataFrame:
     """(column_name, value, category_index, row_count) for every text column.
 
     One row per distinct non-NULL value, plus one row per column with value NULL whose index is
     the number of distinct non-NULL values (the slot NULL and unseen values share). Ranking
-    runs per column over its distinct values only, never over raw rows.
+    runs per column over its distinct values only, never over raw rows; before it runs, the
+    number of distinct values per column is checked against ``max_categories`` so that no single
+    task is ever asked to rank an unbounded column.
     """
     columns = list(columns) if columns is not None else text_columns(df)
     spark = df.sparkSession
-    counts = text_value_counts(df, columns)
+    counts = text_value_counts(df, columns).persist()
     present = counts.where(F.col("value").isNotNull())
+    sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    if max_categories is not None:
+        widest = sizes.orderBy(F.desc("k")).first()
+        if widest is not None and widest["k"] > max_categories:
+            counts.unpersist()
+            raise TooManyCategories(f"{widest['column_name']} has {widest['k']} distinct values")
     ranked = present.select(
         "column_name", "value",
         (F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))) - 1)
         .cast("int").alias("category_index"),
         "row_count")
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
     nulls = counts.where(F.col("value").isNull()).select("column_name", F.col("row_count").alias("n_null"))
     null_rows = names.join(sizes, "column_name", "left").join(nulls, "column_name", "left").select(
         "column_name", F.lit(None).cast("string").alias("value"),
@@ -126,33 +142,18 @@ class CategoryEncoder:
         return cls({c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()})
 
 
-# Largest category map the encoder brings to the driver; one-hot arrays wider than this are not useful.
-MAX_CATEGORIES = 100_000
-
-
-class TooManyCategories(ValueError):
-    """A text column has more distinct values than one-hot encoding is meant for."""
-
-
 def fit_encoder(df: DataFrame, columns: Sequence[str] | None = None,
                 max_categories: int = MAX_CATEGORIES) -> CategoryEncoder:
     """Fit the category maps of the text columns (all of them by default), in column order.
 
-    The map's size is checked on the cluster before it is collected: a column with more than
-    ``max_categories`` distinct values raises ``TooManyCategories`` instead of pulling an
-    unbounded map into the driver.
+    A column with more than ``max_categories`` distinct values raises ``TooManyCategories``
+    (checked on the cluster, before any ranking or collecting).
     """
     columns = list(columns) if columns is not None else text_columns(df)
     if not columns:
         return CategoryEncoder({})
-    index_map = category_map(df, columns).where(F.col("value").isNotNull()).persist()
-    try:
-        widest = index_map.groupBy("column_name").count().orderBy(F.desc("count")).first()
-        if widest is not None and widest["count"] > max_categories:
-            raise TooManyCategories(f"{widest['column_name']} has {widest['count']} distinct values")
-        fitted = CategoryEncoder.from_map(index_map)
-    finally:
-        index_map.unpersist()
+    index_map = category_map(df, columns, max_categories).where(F.col("value").isNotNull())
+    fitted = CategoryEncoder.from_map(index_map)
     return CategoryEncoder({c: fitted.labels.get(c, []) for c in columns})
 
 

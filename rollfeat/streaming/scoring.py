@@ -8,8 +8,9 @@ history rollups, encoded, assembled and scored; negative scores become 0. Scores
 exactly-once changelog keyed by the micro-batch id.
 
 Per micro-batch, each history rollup is first cut down to the batch's applicants with a
-semi-join against the broadcast batch keys (their number is bounded by the trigger size), so
-the large rollup tables are scanned but never shuffled.
+semi-join against the batch keys. The keys are counted first and broadcast only when there are
+at most ``BROADCAST_KEYS`` of them (a few megabytes), so the large rollup tables are scanned but
+not shuffled; a larger batch takes an ordinary shuffled join instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from rollfeat.streaming.rollups import file_stream
 from rollfeat.streaming.state import batch_writer, latest_rows
 
 ROLLUP_ORDER = ("previous", "pos_cash", "installments", "card", "bureau")
+# Largest number of batch keys sent to every task as a broadcast (8 bytes each).
+BROADCAST_KEYS = 1_000_000
 
 
 def write_history_rollups(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
@@ -54,7 +57,9 @@ def score_batch(batch: DataFrame, bundle: ScoringBundle, fills: FillValues,
     """Scores (key, TARGET) of one batch of raw unlabelled applications."""
     cleaned = apply_fill_values(reshape_for_role(batch, TEST), fills)
     features = engineer_applications(cleaned)
-    keys = F.broadcast(features.select(ENTITY_KEY).distinct())
+    keys = features.select(ENTITY_KEY).distinct().persist()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
     for name in ROLLUP_ORDER:
         features = features.join(history[name].join(keys, ENTITY_KEY, "left_semi"), ENTITY_KEY, "left")
     scored = bundle.score(bundle.prepare(features))
