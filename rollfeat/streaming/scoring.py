@@ -57,7 +57,7 @@ def score_batch(batch: DataFrame, bundle: ScoringBundle, fills: FillValues,
     """Scores (key, TARGET) of one batch of raw unlabelled applications."""
     cleaned = apply_fill_values(reshape_for_role(batch, TEST), fills)
     features = engineer_applications(cleaned)
-    keys = features.select(ENTITY_KEY).distinct().persist()
+    keys = features.select(ENTITY_KEY).distinct()
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
     for name in ROLLUP_ORDER:
