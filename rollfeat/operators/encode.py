@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from rollfeat.functions.columns import text_columns
 from rollfeat.operators.impute import text_value_counts
+from rollfeat.session import new_run_dir
 
 ONEHOT_SUFFIX = "_ONEHOT_ENCODED"
 # Above this many categories the indicator array is built by a lambda instead of one expression per slot.
@@ -51,13 +52,16 @@ def category_map(df: DataFrame, columns: Sequence[str] | None = None,
     """
     columns = list(columns) if columns is not None else text_columns(df)
     spark = df.sparkSession
-    counts = text_value_counts(df, columns).persist()
+    # The value counts (one row per distinct value) are written once, so the size check and the
+    # ranking read them instead of scanning the input twice.
+    path = f"{new_run_dir(spark, 'category_counts')}/counts"
+    text_value_counts(df, columns).write.parquet(path)
+    counts = spark.read.parquet(path)
     present = counts.where(F.col("value").isNotNull())
     sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
     if max_categories is not None:
         widest = sizes.orderBy(F.desc("k")).first()
         if widest is not None and widest["k"] > max_categories:
-            counts.unpersist()
             raise TooManyCategories(f"{widest['column_name']} has {widest['k']} distinct values")
     ranked = present.select(
         "column_name", "value",
