@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfeat.functions.columns import safe_ratio, text_columns
@@ -67,10 +67,10 @@ def application_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and share of each label value (NULL included) among labelled applications."""
     train = read_table(spark, data_dir, "application_train")
+    total = train.count()
     counts = train.groupBy("TARGET").agg(F.count(F.lit(1)).alias("row_count"))
-    # The grouped frame holds one row per label value, so the total is a sum over it.
-    total = F.sum("row_count").over(Window.partitionBy())
-    return counts.select("TARGET", "row_count", (F.col("row_count") / total).alias("share"))
+    return counts.select("TARGET", "row_count", F.try_divide(F.col("row_count").cast("double"), F.lit(total))
+                         .alias("share"))
 
 
 def default_rate_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +98,11 @@ def train_test_category_drift_job(spark: SparkSession, data_dir: str) -> DataFra
     counts = both.groupBy("column_name", "value").agg(
         F.count_if(F.col("side") == "train").alias("train_rows"),
         F.count_if(F.col("side") == "test").alias("test_rows"))
-    # Every row holds exactly one value of each column, so a column's counts add up to the
-    # table's row count; the window spans one column's distinct values only.
-    per_column = Window.partitionBy("column_name")
+    n_train, n_test = train.count(), test.count()
     return counts.select(
         "column_name", "value", "train_rows", "test_rows",
-        F.try_divide(F.col("train_rows").cast("double"), F.sum("train_rows").over(per_column)).alias("train_share"),
-        F.try_divide(F.col("test_rows").cast("double"), F.sum("test_rows").over(per_column)).alias("test_share"))
+        F.try_divide(F.col("train_rows").cast("double"), F.lit(n_train)).alias("train_share"),
+        F.try_divide(F.col("test_rows").cast("double"), F.lit(n_test)).alias("test_share"))
 
 
 # ---------------------------------------------------------------------------------------------
