@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from conftest import duckdb_frame
 from rollfeat.functions.sqltext import ddl_columns, nan_as_null
 from rollfeat.plans import profiling, quality
@@ -35,8 +37,11 @@ def test_distinct_applicants_within_five_percent(spark, data_root):
             assert abs(n - d) <= 0.05 * d
 
 
-def test_quantile_ranks_within_one_percent(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_quantile_ranks_within_one_percent(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip("no such folder")
     rows = profiling.approx_numeric_quantiles_job(spark, folder).collect()
     assert rows
     for r in rows[:40]:
