@@ -20,13 +20,34 @@ def resolve(spec: str):
     return getattr(importlib.import_module(f"{package}.{module}"), function)
 
 
+JOB_MODULES = ("applications", "cleaning", "exchange", "features", "modeling", "profiling", "quality", "rollups",
+               "steps", "incremental")
+
+
+def available_jobs() -> list[str]:
+    """Every ``<module>:<function>`` that takes ``(spark, data_dir)``, ending in ``_job``."""
+    names = []
+    for module in JOB_MODULES:
+        package = "rollfeat.streaming" if module == "incremental" else "rollfeat.plans"
+        loaded = importlib.import_module(f"{package}.{module}")
+        names += [f"{module}:{n}" for n, obj in sorted(vars(loaded).items())
+                  if n.endswith("_job") and callable(obj) and getattr(obj, "__module__", "") == loaded.__name__]
+    return names
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rollfeat", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="<module>:<function>, for example rollups:installments_rollup_job")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet")
+    parser.add_argument("job", nargs="?", help="<module>:<function>, for example rollups:installments_rollup_job")
+    parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here (Parquet) instead of showing it")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
+    if args.list or not args.job:
+        print("\n".join(available_jobs()))
+        return
+    if not args.data_dir:
+        parser.error("data_dir is required")
 
     spark = build_session(args.master)
     result = resolve(args.job)(spark, args.data_dir)

@@ -174,3 +174,10 @@ def test_encoder_refuses_unbounded_maps(spark):
     with pytest.raises(TooManyCategories):
         fit_encoder(df, max_categories=10)
     assert fit_encoder(df, max_categories=50).size("s") == 50
+
+
+def test_command_line_lists_and_resolves_jobs():
+    from rollfeat.__main__ import available_jobs, resolve
+    jobs = available_jobs()
+    assert "rollups:installments_rollup_job" in jobs and "incremental:incremental_installments_rollup_job" in jobs
+    assert all(callable(resolve(j)) for j in jobs)
