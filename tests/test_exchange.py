@@ -66,3 +66,13 @@ def test_quarantine_splits_rows(spark):
     assert ingest.read_loaded(spark, target, declared).columns == declared.fieldNames()
     reasons = [r.quarantine_reason for r in ingest.read_quarantined(spark, target, declared).collect()]
     assert reasons == ["missing SK_ID_BUREAU"]
+
+
+def test_quarantine_names_every_missing_key(spark):
+    # Rows without keys, made up for the test.
+    declared = declared_schema("bureau")
+    keys = ("SK_ID_CURR", "SK_ID_BUREAU")
+    rows = spark.createDataFrame([(None, None), (1, None), (1, 2)], "SK_ID_CURR bigint, SK_ID_BUREAU bigint")
+    reasons = [r[0] for r in rows.select(ingest.quarantine_reason(keys)).collect()]
+    assert reasons == ["missing SK_ID_CURR, missing SK_ID_BUREAU", "missing SK_ID_BUREAU", None]
+    assert declared.fieldNames()[:2] == list(keys)

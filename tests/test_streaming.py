@@ -63,3 +63,16 @@ def test_stream_with_nothing_arrived_is_empty(spark, small_dir):
     os.makedirs(landing)
     out = run_rollup_stream(spark, "pos_cash_balance", landing, table.schema, os.path.join(work, "state"))
     assert out.count() == 0 and out.columns == rollups.pos_cash_rollup(table).columns
+
+
+def test_yearly_batches_cover_every_row(spark):
+    from rollfeat.streaming.incremental import batch_rows, yearly_batch_bounds
+    # Due days chosen for the test: below the first bound, on bounds, NULL and NaN.
+    rows = [(-5000.0,), (-2190.0,), (-1826.0,), (-1825.0,), (0.0,), (364.0,), (None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "DAYS_INSTALMENT double")
+    bounds = yearly_batch_bounds(spark, df, "DAYS_INSTALMENT")
+    assert bounds[0] == (0, None, -2190)
+    assert bounds[-1][1] <= 364.0 < bounds[-1][2]
+    sizes = [batch_rows(df, "DAYS_INSTALMENT", low, high).count() for _, low, high in bounds]
+    assert sum(sizes) == len(rows)
+    assert sizes[0] == 3 and sizes[1] == 2
