@@ -30,7 +30,8 @@ LONGEST = 3
 SAMPLE_PER_LANGUAGE = 800
 EPOCHS = 12
 BATCH = 64
-RATE = 0.5
+RATE = 1.0
+EMBEDDING_STEP = 100.0
 ACCEPTED_ACCURACY = 0.995
 UNDETERMINED = "und"
 
@@ -97,11 +98,12 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> Model:
             hidden = x @ embeddings
             error = _softmax(hidden @ output + bias)
             error[np.arange(len(rows)), target[rows]] -= 1
-            # Averages over many n-grams are small, hence the larger step for the embeddings.
+            error *= rate / len(rows)
             step = x.T @ (error @ output.T)
-            output -= rate * hidden.T @ error
-            bias -= rate * error.mean(axis=0)
-            embeddings -= 10 * rate * step
+            output -= hidden.T @ error
+            bias -= error.sum(axis=0)
+            # An n-gram has but a small share in a text's average, hence the larger step for its embedding.
+            embeddings -= EMBEDDING_STEP * step
     weights = (embeddings @ output).astype(np.float64)
     if not held.any():
         return Model(languages, weights, bias, 0.0)
