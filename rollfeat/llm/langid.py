@@ -91,7 +91,7 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> Model:
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     learnt = np.flatnonzero(~held)
-    for epoch in range(EPOCHS):
+    for epoch in range(EPOCHS if len(learnt) else 0):
         rate = RATE * (1 - epoch / EPOCHS)
         for rows in np.array_split(rng.permutation(learnt), max(1, len(learnt) // BATCH)):
             x = shares[rows]
