@@ -180,7 +180,10 @@ def text_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     pairs = _with_both(_candidates(signed, work), signed, "signature").mapInArrow(_may_be_near, "a long, b long")
     pairs = write_parquet(pairs, f"{work}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = texts.join(wanted, "node", "left_semi").distinct()
+    # Most texts are in no pair; a table of at most 2^21 hash prefixes keeps them out of the shuffle.
+    prefix = F.shiftrightunsigned("node", 43).alias("prefix")
+    likely = texts.join(F.broadcast(wanted.select(prefix).distinct()), prefix == F.col("prefix"), "left_semi")
+    wanted = likely.join(wanted, "node", "left_semi").distinct()
     links = _with_both(pairs, wanted, "text").mapInArrow(_near, "a long, b long")
     return _components(write_parquet(links, f"{work}/links"), work)
 
