@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollfeat.sources.tables import read_table
+from rollfeat.session import new_run_dir
+from rollfeat.sources.tables import read_table, write_parquet
 
 MANY_PAGES = 5
 
@@ -180,6 +181,7 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", text:
     keyed = pages.drop(*[text] if text != source else []).select(
         F.struct("*").alias("row"), F.xxhash64(host, F.col(source)).alias("page"), host.alias("host"))
     parts = keyed.select("page", "host", F.col("row")[source].alias("html")).mapInArrow(_parts, "page long, host string, content long, part long")
+    parts = write_parquet(parts, new_run_dir(pages.sparkSession, "page_parts"))
     recurring = (parts.groupBy("host", "part", "content").agg(F.count("*")).groupBy("host", "part").count()
                  .where(F.col("count") >= MANY_PAGES).select("host", "part"))
     templates = parts.select("page", "host", "part").distinct().join(recurring, ["host", "part"]).groupBy("page").agg(
