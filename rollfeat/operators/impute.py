@@ -120,9 +120,9 @@ def fit_fill_values(df: DataFrame, numeric: Sequence[str] | None = None,
             continue
         fills.numeric[c] = int(math.trunc(mean)) if is_integral(types[c]) else float(mean)
 
-    incomplete_text = [c for c in text if fills.missing.get(c, 0) > 0]
-    if incomplete_text:
-        modes = modes_from_counts(text_value_counts(df, incomplete_text, skip_missing=True))
+    # Complete columns get one too: rows that come later may have gaps there.
+    if text:
+        modes = modes_from_counts(text_value_counts(df, text, skip_missing=True))
         fills.text = {r["column_name"]: r["mode_value"] for r in modes.collect()}
     return fills
 

@@ -85,9 +85,16 @@ def numeric_summary(table_name: str, df: DataFrame) -> DataFrame:
         F.count("value").alias("value_count"), F.count_if("missing").alias("missing_count"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("stddev_value"))
+    stats = _row_per_column(stats, [f.name for f in fields], ["value_count", "missing_count"])
     return stats.select(F.lit(table_name).alias("table_name"), "*")
 
 
+def _row_per_column(stats: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """One row for each column, with counts of 0 where the statistics have none (an empty table)."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, list(counts))
+
+
 def distinct_estimate(column: str, lg_nominal_entries: int = 14):
     """Theta-sketch distinct count of the non-NULL values: exact while they number fewer than
     2^lg_nominal_entries, about 1/sqrt(2^lg_nominal_entries) relative error beyond (0.8% at 14)."""
@@ -100,8 +107,10 @@ def approx_cardinality(table_name: str, df: DataFrame, lg_nominal_entries: int =
     if not texts:
         return _empty(df, "table_name string, column_name string, approx_distinct bigint")
     long = df.select(*texts).unpivot([], texts, "column_name", "value")
-    return long.groupBy("column_name").agg(
-        distinct_estimate("value", lg_nominal_entries).cast("bigint").alias("approx_distinct")).select(
+    # The sketch passes over empty strings, so every value gets a first letter.
+    stats = long.groupBy("column_name").agg(
+        distinct_estimate(F.concat(F.lit("v"), "value"), lg_nominal_entries).cast("bigint").alias("approx_distinct"))
+    return _row_per_column(stats, texts, ["approx_distinct"]).select(
         F.lit(table_name).alias("table_name"), "column_name", "approx_distinct")
 
 
@@ -116,6 +125,7 @@ def approx_quantiles(table_name: str, df: DataFrame, probabilities: Sequence[flo
     stats = column_entries(df, fields).groupBy("column_name").agg(
         F.count("value").alias("value_count"),
         F.percentile_approx("value", list(probabilities), accuracy).alias("q"))
+    stats = _row_per_column(stats, [f.name for f in fields], ["value_count"])
     return stats.select(F.lit(table_name).alias("table_name"), "column_name", "value_count",
                         *[F.col("q")[j].alias(n) for j, n in enumerate(names)])
 

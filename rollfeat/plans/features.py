@@ -109,7 +109,8 @@ def write_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     encoded.write.parquet(f"{out_dir}/model_inputs")
     inputs = spark.read.parquet(f"{out_dir}/model_inputs")
     train, test = split_by_label(inputs, LABEL)
-    train.write.parquet(f"{out_dir}/train")
+    # The stacked input leaves few partitions; boosting passes over these rows many times.
+    train.repartition(ENTITY_KEY).write.parquet(f"{out_dir}/train")
     test.write.parquet(f"{out_dir}/test")
     return {
         "dir": out_dir,

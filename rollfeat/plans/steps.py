@@ -20,7 +20,7 @@ from rollfeat.operators.columns import (
 )
 from rollfeat.operators.impute import apply_fill_values, fit_fill_values
 from rollfeat.plans.applications import RATIO_FEATURES, null_invalid_values, ratio_columns, ratio_sql
-from rollfeat.plans.modeling import clamp_below, tuned_bundle
+from rollfeat.plans.modeling import clamp_below, single_fit_scores_job
 from rollfeat.plans.profiling import MISSING_VALUE_PROFILE_SQL, missing_value_profile_job
 from rollfeat.plans.rollups import BUREAU_RENAMES, PREVIOUS_RENAMES, bureau_account_stats
 from rollfeat.session import new_run_dir
@@ -50,10 +50,8 @@ def parquet_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the registered tuned model exported as one sorted CSV folder, read back."""
-    bundle = tuned_bundle(spark, data_dir)
-    test = spark.read.parquet(f"{bundle.inputs_dir}/test").select(ENTITY_KEY, *bundle.feature_columns)
-    scores = bundle.score(test).select(ENTITY_KEY, clamp_below("prediction").alias("TARGET"))
+    """Scores of one full fit with fixed settings exported as one sorted CSV folder, read back."""
+    scores = single_fit_scores_job(spark, data_dir).select(ENTITY_KEY, clamp_below("prediction").alias("TARGET"))
     path = f"{new_run_dir(spark, 'score_export')}/scores"
     write_csv(scores, path, sort_key=ENTITY_KEY)
     return read_csv(spark, path, schema="SK_ID_CURR bigint, TARGET double")
@@ -217,10 +215,8 @@ def smoothed_ratio_features_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def clamp_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and clamped (at 0 from below) scores of the registered tuned model."""
-    bundle = tuned_bundle(spark, data_dir)
-    test = spark.read.parquet(f"{bundle.inputs_dir}/test").select(ENTITY_KEY, *bundle.feature_columns)
-    return bundle.score(test).select(ENTITY_KEY, "prediction", clamp_below("prediction").alias("clamped"))
+    """Raw and clamped (at 0 from below) scores of one full fit with fixed settings."""
+    return single_fit_scores_job(spark, data_dir).select(ENTITY_KEY, "prediction", clamp_below("prediction").alias("clamped"))
 
 
 def regression_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:

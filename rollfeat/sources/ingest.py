@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 STATUS = "load_status"
 REASON = "quarantine_reason"
+TABLE = "quarantine_table"
 
 
 class SchemaMismatch(ValueError):
@@ -48,13 +49,13 @@ def load_table(spark: SparkSession, source: str, declared: T.StructType, keys: S
     check_schema(spark.read.format(fmt).load(source).schema, declared, table)
     df = spark.read.format(fmt).schema(declared).load(source)
     reason = quarantine_reason(keys)
-    tagged = df.withColumn(REASON, reason).withColumn(
+    tagged = df.withColumn(TABLE, F.lit(table)).withColumn(REASON, reason).withColumn(
         STATUS, F.when(F.col(REASON).isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")))
     tagged.write.mode("errorifexists").partitionBy(STATUS).parquet(target)
 
 
 def written_schema(declared: T.StructType) -> T.StructType:
-    return T.StructType(declared.fields + [T.StructField(REASON, T.StringType()), T.StructField(STATUS, T.StringType())])
+    return T.StructType(declared.fields + [T.StructField(TABLE, T.StringType()), T.StructField(REASON, T.StringType()), T.StructField(STATUS, T.StringType())])
 
 
 def read_written(spark: SparkSession, target: str, declared: T.StructType) -> DataFrame:

@@ -8,9 +8,7 @@ history rollups, encoded, assembled and scored; negative scores become 0. Scores
 exactly-once changelog keyed by the micro-batch id.
 
 Per micro-batch, each history rollup is first cut down to the batch's applicants with a
-semi-join against the batch keys. The keys are counted first and broadcast only when there are
-at most ``BROADCAST_KEYS`` of them (a few megabytes), so the large rollup tables are scanned but
-not shuffled; a larger batch takes an ordinary shuffled join instead.
+semi-join against the batch keys; Spark picks the join from the measured size of both sides.
 """
 
 from __future__ import annotations
@@ -32,8 +30,6 @@ from rollfeat.streaming.rollups import file_stream
 from rollfeat.streaming.state import batch_writer, latest_rows
 
 ROLLUP_ORDER = ("previous", "pos_cash", "installments", "card", "bureau")
-# Largest number of batch keys sent to every task as a broadcast (8 bytes each).
-BROADCAST_KEYS = 1_000_000
 
 
 def write_history_rollups(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
@@ -58,8 +54,6 @@ def score_batch(batch: DataFrame, bundle: ScoringBundle, fills: FillValues,
     cleaned = apply_fill_values(reshape_for_role(batch, TEST), fills)
     features = engineer_applications(cleaned)
     keys = features.select(ENTITY_KEY).distinct()
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
     for name in ROLLUP_ORDER:
         features = features.join(history[name].join(keys, ENTITY_KEY, "left_semi"), ENTITY_KEY, "left")
     scored = bundle.score(bundle.prepare(features))
@@ -76,4 +70,5 @@ def run_scoring_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
     query = (stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
              .foreachBatch(writer).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_rows(spark, scores_dir, [ENTITY_KEY], ["TARGET"])
+    return latest_rows(spark, scores_dir, [ENTITY_KEY], ["TARGET"],
+                       T.StructType([T.StructField(ENTITY_KEY, T.LongType()), T.StructField("TARGET", T.DoubleType())]))
