@@ -107,6 +107,10 @@ def _counts(texts: pa.Array) -> pa.Array:
     return count_statistics(texts)
 
 
+# Declared non-deterministic so that a filter on the counts does not make Spark count everything twice.
+_counts = _counts.asNondeterministic()
+
+
 def _base_failed(c: Column) -> Column:
     return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED * c["n_words"])
 
