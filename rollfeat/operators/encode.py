@@ -1,16 +1,15 @@
-"""Categorical encoding: a frequency-ordered category map, one-hot arrays and feature assembly.
+"""Categorical encoding: a frequency-ordered category map, one-hot vectors and feature assembly.
 
 The category map of a text column lists its distinct non-NULL values by descending row count,
 ties broken by the value in code-point order, with indexes from 0. NULL and any value not in
-the map share one extra slot, whose one-hot array is all zeros; so a column with k values gives
-arrays of k doubles. Text compares exactly: empty strings, case and trailing blanks make
+the map share one extra slot, whose one-hot vector is all zeros; so a column with k values gives
+vectors of k entries. Text compares exactly: empty strings, case and trailing blanks make
 distinct values.
 
-Fitting is one aggregation: an unpivot of the text columns and a ``groupBy(column, value)``
-that combines map-side; only the map (one row per distinct value, the encoder's whole state)
-reaches the driver. Applying it is a projection of built-in expressions (a literal map lookup
-and an array of indicators), so it stays inside whole-stage code generation with no Python in
-the row path. The map is saved and loaded as a small Parquet table.
+Fitting counts all columns' values in one aggregation and ranks them by a distributed sort. The
+map stays a table, one folder per column; applying it joins each column's part on the value, and
+only the number of categories per column reaches the driver. A column may have any number of
+categories.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,139 +27,97 @@ from pyspark.sql import types as T
 from rollfeat.functions.columns import text_columns
 from rollfeat.operators.impute import text_value_counts
 from rollfeat.session import new_run_dir
+from rollfeat.sources.tables import write_parquet
 
 ONEHOT_SUFFIX = "_ONEHOT_ENCODED"
-# Above this many categories the indicator array is built by a lambda instead of one expression per slot.
-EXPLICIT_SLOTS = 256
+MAP_SCHEMA = "value string, category_index int, row_count bigint, column_name string"
 
 
-# Largest category map the encoder ranks and brings to the driver; wider one-hot arrays are not useful.
-MAX_CATEGORIES = 100_000
+def _ranked(counts: DataFrame, path: str) -> DataFrame:
+    """Add ``category_index``, each value's place in its column's order.
 
-
-class TooManyCategories(ValueError):
-    """A text column has more distinct values than one-hot encoding is meant for."""
+    A global sort places all values; the index is the place within the sorted partition plus what
+    earlier partitions hold of the same column, so no task ranks a whole column.
+    """
+    placed = write_parquet(
+        counts.orderBy("column_name", F.desc("row_count"), "value")
+        .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), path)
+    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (placed.groupBy("column_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+             .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))))
+    return placed.join(spans, ["column_name", "part"]).select(
+        "column_name", "value", (F.col("place") - F.col("first") + F.col("before")).cast("int").alias("category_index"),
+        "row_count")
 
 
-def category_map(df: DataFrame, columns: Sequence[str] | None = None,
-                 max_categories: int | None = MAX_CATEGORIES) -> DataFrame:
+def category_map(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value, category_index, row_count) for every text column.
 
     One row per distinct non-NULL value, plus one row per column with value NULL whose index is
-    the number of distinct non-NULL values (the slot NULL and unseen values share). Ranking
-    runs per column over its distinct values only, never over raw rows; before it runs, the
-    number of distinct values per column is checked against ``max_categories`` so that no single
-    task is ever asked to rank an unbounded column.
+    the number of distinct non-NULL values (the slot NULL and unseen values share).
     """
     columns = list(columns) if columns is not None else text_columns(df)
-    spark = df.sparkSession
-    # The value counts (one row per distinct value) are written once, so the size check and the
-    # ranking read them instead of scanning the input twice.
-    path = f"{new_run_dir(spark, 'category_counts')}/counts"
-    text_value_counts(df, columns).write.parquet(path)
-    counts = spark.read.parquet(path)
-    present = counts.where(F.col("value").isNotNull())
-    sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    if max_categories is not None:
-        widest = sizes.orderBy(F.desc("k")).first()
-        if widest is not None and widest["k"] > max_categories:
-            raise TooManyCategories(f"{widest['column_name']} has {widest['k']} distinct values")
-    ranked = present.select(
-        "column_name", "value",
-        (F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))) - 1)
-        .cast("int").alias("category_index"),
-        "row_count")
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    nulls = counts.where(F.col("value").isNull()).select("column_name", F.col("row_count").alias("n_null"))
-    null_rows = names.join(sizes, "column_name", "left").join(nulls, "column_name", "left").select(
+    work = new_run_dir(df.sparkSession, "category_counts")
+    counts = write_parquet(text_value_counts(df, columns), f"{work}/counts")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    totals = counts.groupBy("column_name").agg(
+        F.count("value").alias("k"), F.sum(F.when(F.col("value").isNull(), F.col("row_count"))).alias("n_null"))
+    null_rows = names.join(totals, "column_name", "left").select(
         "column_name", F.lit(None).cast("string").alias("value"),
         F.coalesce("k", F.lit(0)).cast("int").alias("category_index"),
         F.coalesce("n_null", F.lit(0)).cast("bigint").alias("row_count"))
-    return ranked.unionByName(null_rows)
-
-
-MAP_SCHEMA = T.StructType([
-    T.StructField("column_name", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("category_index", T.IntegerType()),
-])
+    return _ranked(counts.where("value IS NOT NULL"), f"{work}/placed").unionByName(null_rows)
 
 
 @dataclass
 class CategoryEncoder:
-    """Fitted category maps: per text column, its values in index order."""
+    """A fitted category map: its table and the number of categories of each text column."""
 
-    labels: dict[str, list[str]]
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.labels)
+    table: DataFrame
+    sizes: dict[str, int]
 
     def size(self, column: str) -> int:
-        return len(self.labels[column])
-
-    def index_of(self, column: str) -> Column:
-        """The value's index, or NULL for NULL and unseen values."""
-        values = self.labels[column]
-        if not values:
-            return F.lit(None).cast("int")
-        lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-        return F.try_element_at(lookup, F.col(column))
-
-    def one_hot(self, column: str) -> Column:
-        """Array of k doubles: 1.0 at the value's index, 0.0 elsewhere; all zeros for NULL or unseen."""
-        k = self.size(column)
-        idx = self.index_of(column)
-        if k == 0:
-            return F.array().cast("array<double>")
-        if k <= EXPLICIT_SLOTS:
-            return F.array(*[F.when(idx == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(k)])
-        return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                           lambda j: F.when(j == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
+        return self.sizes[column]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace each encoded text column with ``<col>_ONEHOT_ENCODED`` arrays, appended last."""
-        encoded = set(self.columns)
-        keep = [F.col(c) for c in df.columns if c not in encoded]
-        return df.select(*keep, *[self.one_hot(c).alias(c + ONEHOT_SUFFIX) for c in self.columns])
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, v, i) for c, values in self.labels.items() for i, v in enumerate(values)]
-        rows += [(c, None, len(values)) for c, values in self.labels.items()]
-        return spark.createDataFrame(rows, MAP_SCHEMA)
+        """Replace each encoded text column with a sparse vector ``<col>_ONEHOT_ENCODED``, appended last.
+
+        A vector holds 1.0 at the value's index; NULL and unseen values give zeros only.
+        """
+        encoded = [c for c in df.columns if c in self.sizes]
+        if not encoded:
+            return df
+        keep = [c for c in df.columns if c not in self.sizes]
+        index = {c: f"{c}{ONEHOT_SUFFIX}_INDEX" for c in encoded}
+        present = self.table.where("value IS NOT NULL")
+        for c in encoded:
+            values = present.where(F.col("column_name") == c)
+            df = df.join(values.select(F.col("value").alias(c), F.col("category_index").alias(index[c])), c, "left")
+        df = df.select(*keep, *[F.coalesce(index[c], F.lit(self.sizes[c])).cast("double").alias(index[c])
+                                for c in encoded])
+        # The encoder takes the number of slots from the largest index: the shared one, which it leaves out.
+        widest = df.sparkSession.createDataFrame(
+            [tuple(float(self.sizes[c]) for c in encoded)], T.StructType([T.StructField(index[c], T.DoubleType()) for c in encoded]))
+        slots = OneHotEncoder(inputCols=list(index.values()), outputCols=[c + ONEHOT_SUFFIX for c in encoded]).fit(widest)
+        # Without a name per slot, the schema does not grow with the categories.
+        return slots.transform(df).select(*keep, *[
+            F.col(c + ONEHOT_SUFFIX).alias(c + ONEHOT_SUFFIX, metadata={"ml_attr": {"num_attrs": self.sizes[c]}})
+            for c in encoded])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
+        self.table.write.partitionBy("column_name").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryEncoder":
-        return cls.from_map(spark.read.parquet(path))
+        table = spark.read.schema(MAP_SCHEMA).parquet(path)
+        return cls(table, {r.column_name: r.category_index for r in table.where("value IS NULL").collect()})
 
-    @classmethod
-    def from_map(cls, index_map: DataFrame) -> "CategoryEncoder":
-        """Build from a ``category_map`` frame (collects one row per distinct value)."""
-        rows = index_map.select("column_name", "value", "category_index").collect()
-        labels: dict[str, list[tuple[int, str]]] = {}
-        for r in rows:
-            labels.setdefault(r.column_name, [])
-            if r.value is not None:
-                labels[r.column_name].append((r.category_index, r.value))
-        return cls({c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()})
-
-
-def fit_encoder(df: DataFrame, columns: Sequence[str] | None = None,
-                max_categories: int = MAX_CATEGORIES) -> CategoryEncoder:
-    """Fit the category maps of the text columns (all of them by default), in column order.
-
-    A column with more than ``max_categories`` distinct values raises ``TooManyCategories``
-    (checked on the cluster, before any ranking or collecting).
-    """
-    columns = list(columns) if columns is not None else text_columns(df)
-    if not columns:
-        return CategoryEncoder({})
-    index_map = category_map(df, columns, max_categories).where(F.col("value").isNotNull())
-    fitted = CategoryEncoder.from_map(index_map)
-    return CategoryEncoder({c: fitted.labels.get(c, []) for c in columns})
+
+def fit_encoder(df: DataFrame, columns: Sequence[str] | None = None) -> CategoryEncoder:
+    """Fit the category maps of the text columns (all of them by default)."""
+    path = f"{new_run_dir(df.sparkSession, 'category_map')}/encoder"
+    category_map(df, columns).write.partitionBy("column_name").parquet(path)
+    return CategoryEncoder.load(df.sparkSession, path)
 
 
 def apply_encoder(df: DataFrame, encoder: CategoryEncoder) -> DataFrame:
@@ -173,7 +132,7 @@ def feature_array(df: DataFrame, exclude: Sequence[str] = ("label", "SK_ID_CURR"
             continue
         if isinstance(f.dataType, T.ArrayType):
             parts.append(F.col(f.name).cast("array<double>"))
-        elif f.dataType.typeName() == "vector":
+        elif isinstance(f.dataType, VectorUDT):
             parts.append(vector_to_array(F.col(f.name)))
         else:
             parts.append(F.array(F.col(f.name).cast("double")))

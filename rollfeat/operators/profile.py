@@ -130,5 +130,16 @@ def approx_quantiles(table_name: str, df: DataFrame, probabilities: Sequence[flo
                         *[F.col("q")[j].alias(n) for j, n in enumerate(names)])
 
 
+def approx_modes(df: DataFrame, columns: Sequence[str], tracked: int = 10_000) -> DataFrame:
+    """(column_name, mode_value, approx_count) per column with a non-missing value.
+
+    A frequent-items sketch per column tracks up to ``tracked`` values, whatever their number; its
+    counts are off by at most 3.5 / ``tracked`` of the rows.
+    """
+    long = df.select(*columns).unpivot([], list(columns), "column_name", "value").where("value != ''")
+    top = long.groupBy("column_name").agg(F.expr(f"approx_top_k(value, 1, {tracked})")[0].alias("top"))
+    return top.select("column_name", F.col("top.item").alias("mode_value"), F.col("top.count").alias("approx_count"))
+
+
 def text_columns_of(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -18,6 +18,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,12 +83,12 @@ def feature_missing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame
 # Encoding and model inputs
 
 
-def fit_feature_fills(encoded: DataFrame) -> FillValues:
+def fit_feature_fills(features: DataFrame) -> FillValues:
     """Means of the numeric feature columns; 0 for a column with no value at all."""
-    numeric = [f.name for f in encoded.schema.fields
+    numeric = [f.name for f in features.schema.fields
                if f.name not in (ENTITY_KEY, LABEL) and not is_text(f.dataType)
                and f.dataType.typeName() in ("integer", "long", "double", "float", "short", "byte")]
-    fills = fit_fill_values(encoded, numeric=numeric, text=[])
+    fills = fit_fill_values(features, numeric=numeric, text=[])
     for c in numeric:
         fills.numeric.setdefault(c, 0)
     return fills
@@ -96,9 +97,8 @@ def fit_feature_fills(encoded: DataFrame) -> FillValues:
 def encode_feature_table(features: DataFrame) -> tuple[DataFrame, CategoryEncoder, FillValues]:
     """One-hot encode every text column and fill remaining numeric gaps; return the fitted state too."""
     encoder = fit_encoder(features)
-    encoded = apply_encoder(features, encoder)
-    fills = fit_feature_fills(encoded)
-    return apply_fill_values(encoded, fills), encoder, fills
+    fills = fit_feature_fills(features)
+    return apply_fill_values(apply_encoder(features, encoder), fills), encoder, fills
 
 
 def write_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -125,7 +125,7 @@ def write_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict
 
 def vectors_as_arrays(df: DataFrame) -> DataFrame:
     """Expose vector columns as ``array<double>`` so they can be compared and exported."""
-    return df.select(*[vector_to_array(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "vector"
+    return df.select(*[vector_to_array(F.col(f.name)).alias(f.name) if isinstance(f.dataType, VectorUDT)
                        else F.col(f.name) for f in df.schema.fields])
 
 
@@ -166,7 +166,7 @@ def one_hot_encode_applications_job(spark: SparkSession, data_dir: str) -> DataF
     apps = _stacked_raw_applications(spark, data_dir)
     texts = [f.name for f in apps.schema.fields if is_text(f.dataType)]
     encoder = fit_encoder(apps, texts)
-    return apply_encoder(apps.select(ENTITY_KEY, *texts), encoder)
+    return vectors_as_arrays(apply_encoder(apps.select(ENTITY_KEY, *texts), encoder))
 
 
 def apply_saved_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def apply_saved_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'saved_encoding')}/encoder"
     fit_encoder(train, texts).save(spark, path)
     saved = CategoryEncoder.load(spark, path)
-    return apply_encoder(test.select(ENTITY_KEY, *texts), saved)
+    return vectors_as_arrays(apply_encoder(test.select(ENTITY_KEY, *texts), saved))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rollfeat.functions.sqltext import ddl_columns, is_missing as sql_missing, nan_as_null
 from rollfeat.operators import profile as P
-from rollfeat.operators.sketches import approx_modes
 from rollfeat.sources.tables import CREDIT_TABLES, SCHEMA_DDL, read_table
 
 
@@ -65,7 +64,7 @@ def _approx_modes(table_name: str, df: DataFrame) -> DataFrame:
     if not texts:
         return spark.createDataFrame([], "table_name string, column_name string, mode_value string, approx_count bigint")
     names = spark.createDataFrame([(c,) for c in texts], "column_name string")
-    return names.join(approx_modes(df, texts), "column_name", "left").select(
+    return names.join(P.approx_modes(df, texts), "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "mode_value",
         F.coalesce("approx_count", F.lit(0).cast("bigint")).alias("approx_count"))
 

@@ -10,8 +10,7 @@ from rollfeat.operators.aggregate import aggregate_by_spec, first_text_columns
 from rollfeat.operators.columns import drop_by_pattern, split_by_label, stack_labelled
 from rollfeat.operators.encode import assemble_features, category_map, fit_encoder
 from rollfeat.operators.impute import impute
-from rollfeat.operators.profile import missing_profile
-from rollfeat.operators.sketches import approx_modes
+from rollfeat.operators.profile import approx_modes, missing_profile
 from rollfeat.plans.applications import engineer_applications, null_invalid_values
 from rollfeat.plans.modeling import clamp_below, fold_of
 from rollfeat.plans.rollups import bureau_two_level_rollup
@@ -140,7 +139,11 @@ def test_encoder_save_and_load(spark, tmp_path):
     path = str(tmp_path / "enc")
     encoder.save(spark, path)
     from rollfeat.operators.encode import CategoryEncoder
-    assert CategoryEncoder.load(spark, path).labels == encoder.labels == {"s": ["x ", "", "X"]}
+    loaded = CategoryEncoder.load(spark, path)
+    for e in (encoder, loaded):
+        assert e.sizes == {"s": 3}
+        order = e.table.where("column_name = 's' AND value IS NOT NULL").orderBy("category_index").collect()
+        assert [(r.category_index, r.value) for r in order] == [(0, "x "), (1, ""), (2, "X")]
 
 
 def test_assembled_vector_order(spark):
@@ -163,17 +166,22 @@ def test_clamp_and_folds(spark):
 def test_frequent_value_sketch_finds_mode(spark):
     rows = [("hot",)] * 500 + [(f"v{i}",) for i in range(3000)] + [("",)] * 100 + [(None,)] * 10
     df = spark.createDataFrame(rows, "s string").repartition(4)
-    out = approx_modes(df, ["s"], counters=50).collect()[0]
+    out = approx_modes(df, ["s"]).collect()[0]
     assert out.mode_value == "hot"
     assert abs(out.approx_count - 500) <= len(rows) / 51
 
 
-def test_encoder_refuses_unbounded_maps(spark):
-    from rollfeat.operators.encode import TooManyCategories
-    df = spark.range(50).select(F.col("id").cast("string").alias("s"))
-    with pytest.raises(TooManyCategories):
-        fit_encoder(df, max_categories=10)
-    assert fit_encoder(df, max_categories=50).size("s") == 50
+def test_encoder_takes_any_number_of_categories(spark):
+    n = 150_000
+    df = spark.range(n).select(F.format_string("%06d", "id").alias("s"), F.lit(None).cast("string").alias("none"))
+    encoder = fit_encoder(df)
+    assert encoder.sizes == {"s": n, "none": 0}
+    ranks = encoder.table.where("column_name = 's' AND value IS NOT NULL")
+    assert ranks.where("category_index = CAST(value AS INT)").count() == n
+    probe = spark.createDataFrame([("000000", "x"), ("149999", None), ("unseen", None), (None, None)], "s string, none string")
+    out = [(r.s_ONEHOT_ENCODED, r.none_ONEHOT_ENCODED) for r in encoder.transform(probe).collect()]
+    assert all(len(s) == n and len(none) == 0 for s, none in out)
+    assert sorted(tuple(s.indices) for s, _ in out) == [(), (), (0,), (n - 1,)]
 
 
 def test_command_line_lists_and_resolves_jobs():

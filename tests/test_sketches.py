@@ -44,7 +44,7 @@ def test_quantile_ranks_within_one_percent(spark, data_root, folder_name):
         pytest.skip("no such folder")
     rows = profiling.approx_numeric_quantiles_job(spark, folder).collect()
     assert rows
-    for r in rows[:40]:
+    for r in rows:
         values = duckdb_frame(
             f"SELECT v FROM (SELECT CAST({nan_as_null(r.column_name)} AS DOUBLE) v FROM {r.table_name}) "
             f"WHERE v IS NOT NULL ORDER BY v", folder)["v"].tolist()
