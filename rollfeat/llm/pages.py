@@ -7,6 +7,9 @@ the article, by its tag, role, class or id, goes as well, even where it occurs o
 
 Where a page marks its article, the article is the text, and a paragraph, heading or list item inside it
 is never taken for template, however many pages quote it.
+
+Only pages whose text holds a recurring subtree are matched with their site's template; the others are
+read where they lie.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -137,6 +141,20 @@ class Page:
         first, end = self.article() or (0, 0)
         return [e for e in self.elements if e[0] in CONTAINERS or e[0] in PROSE and not first <= e[1] < end]
 
+    def parts_in_text(self) -> set[int]:
+        """Hashes of the template parts that the text would be shorter without."""
+        first, end = self.article() or (0, len(self.pieces))
+        parts = [e for e in self.template_parts() if first <= e[1] and e[2] <= end]
+        if not parts:
+            return set()
+        shown, at = [not piece.isspace() for piece in self.pieces], 0
+        for _, start, stop, other, _ in self.elements:
+            if other and stop > at:
+                shown[start:stop] = [False] * (stop - start)
+                at = stop
+        before = [0, *accumulate(shown)]
+        return {e[4] for e in parts if before[e[1]] < before[e[2]]}
+
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The main text, less the subtrees whose hashes are given."""
         first, end = self.article() or (0, len(self.pieces))
@@ -150,9 +168,9 @@ class Page:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(page, host, content, part) for each subtree that can be part of the template, once per page."""
+    """(page, host, content, part, shown) for each subtree that can be part of the template, once per page."""
     for batch in batches:
-        rows, parts, contents = [], [], []
+        rows, parts, contents, shown = [], [], [], []
         for i, source in enumerate(batch.column(2).to_pylist()):
             page = Page(source or "")
             found = {e[4] for e in page.template_parts() if e[1] < e[2]}
@@ -160,9 +178,12 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.extend([i] * len(found))
             contents.extend([content] * len(found))
             parts.extend(found)
+            inside = page.parts_in_text()
+            shown.extend(part in inside for part in found)
         rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(contents, pa.int64()),
-                                          pa.array(parts, pa.int64())], ["page", "host", "content", "part"])
+                                          pa.array(parts, pa.int64()), pa.array(shown, pa.bool_())],
+                                         ["page", "host", "content", "part", "shown"])
 
 
 @F.arrow_udf(T.StringType())
@@ -180,13 +201,20 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", text:
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     keyed = pages.drop(*[text] if text != source else []).select(
         F.struct("*").alias("row"), F.xxhash64(host, F.col(source)).alias("page"), host.alias("host"))
-    parts = keyed.select("page", "host", F.col("row")[source].alias("html")).mapInArrow(_parts, "page long, host string, content long, part long")
-    parts = write_parquet(parts, new_run_dir(pages.sparkSession, "page_parts"))
+    work = new_run_dir(pages.sparkSession, "page_parts")
+    parts = write_parquet(keyed.select("page", "host", F.col("row")[source].alias("html")).mapInArrow(
+        _parts, "page long, host string, content long, part long, shown boolean"), f"{work}/parts")
     recurring = (parts.groupBy("host", "part", "content").agg(F.count("*")).groupBy("host", "part").count()
                  .where(F.col("count") >= MANY_PAGES).select("host", "part"))
-    templates = parts.select("page", "host", "part").distinct().join(recurring, ["host", "part"]).groupBy("page").agg(
-        F.collect_list("part").alias("template"))
-    read = keyed.join(templates, "page", "left").select("row", _main_text(F.col("row")[source], F.col("template")).alias("text"))
+    templates = write_parquet(
+        parts.where("shown").select("page", "host", "part").distinct().join(recurring, ["host", "part"])
+        .groupBy("page").agg(F.collect_list("part").alias("template")), f"{work}/templates")
+    # A table of at most 2^21 hash prefixes keeps pages without a template part out of the shuffle.
+    prefix = F.shiftrightunsigned("page", 43)
+    keyed, likely = keyed.withColumn("prefix", prefix), F.broadcast(templates.select(prefix.alias("prefix")).distinct())
+    matched = keyed.join(likely, "prefix", "left_semi").join(templates, "page", "left").select("row", "template")
+    plain = keyed.join(likely, "prefix", "left_anti").select("row", F.lit(None).cast("array<long>").alias("template"))
+    read = plain.union(matched).select("row", _main_text(F.col("row")[source], F.col("template")).alias("text"))
     kept = [c for c in pages.columns if c not in (source, text)]
     return read.select(*[F.col("row")[c].alias(c) for c in kept], F.col("text").alias(text))
 
