@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollfeat.functions.columns import is_missing
@@ -61,6 +61,13 @@ def split_by_label(df: DataFrame, label: str = "label",
     return train, test
 
 
+def real_label(column: str, sentinel: int = UNLABELLED) -> Column:
+    """The label as int; a real label equal to the sentinel fails the job, since its row would be scored."""
+    label = F.col(column).cast("int")
+    return F.when(label == sentinel, F.raise_error(F.lit(f"{column} holds {sentinel}, the mark of unlabelled rows"))
+                  ).otherwise(label)
+
+
 def stack_labelled(train: DataFrame, test: DataFrame, target: str = "TARGET",
                    label: str = "label", sentinel: int = UNLABELLED) -> DataFrame:
     """Stack labelled and unlabelled rows by column name, the label last.
@@ -69,7 +76,7 @@ def stack_labelled(train: DataFrame, test: DataFrame, target: str = "TARGET",
     sentinel for the others.
     """
     base = [c for c in test.columns if c != label]
-    left = train.select(*base, F.col(target).cast("int").alias(label))
+    left = train.select(*base, real_label(target, sentinel).alias(label))
     right = test.select(*base, F.lit(sentinel).cast("int").alias(label))
     return left.unionByName(right)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollfeat.functions.columns import is_text
 from rollfeat.functions.sqltext import ddl_columns
-from rollfeat.operators.columns import split_by_label
+from rollfeat.operators.columns import real_label, split_by_label
 from rollfeat.operators.encode import CategoryEncoder, apply_encoder, assemble_features, category_map, fit_encoder
 from rollfeat.operators.impute import FillValues, apply_fill_values, column_entries, fit_fill_values
 from rollfeat.plans.applications import engineer_applications
@@ -41,7 +41,8 @@ LABEL = "label"
 
 def build_feature_table(tables: dict[str, DataFrame]) -> DataFrame:
     """One wide row per application from cleaned tables (train with ``label``, test with ``label = -23``)."""
-    base = tables["application_train"].unionByName(tables["application_test"])
+    train = tables["application_train"].withColumn(LABEL, real_label(LABEL))
+    base = train.unionByName(tables["application_test"])
     base = engineer_applications(base)
     rollups = [
         previous_application_rollup(tables["previous_application"]),

@@ -122,6 +122,12 @@ def test_stack_by_name(spark):
     assert sorted(map(tuple, out.collect())) == [("a", 1, 0), ("b", 2, -23)]
 
 
+def test_real_label_equal_to_the_sentinel_fails(spark):
+    train = spark.createDataFrame([(1, -23)], "SK_ID_CURR bigint, TARGET int")
+    with pytest.raises(Exception, match="TARGET holds -23"):
+        stack_labelled(train, spark.createDataFrame([(2,)], "SK_ID_CURR bigint")).collect()
+
+
 def test_category_map_and_unseen_values(spark):
     fit = spark.createDataFrame([("b",), ("b",), ("c",), ("a",), (None,)], "s string")
     rows = {(r.value, r.category_index, r.row_count) for r in category_map(fit).collect()}
