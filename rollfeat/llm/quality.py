@@ -166,7 +166,10 @@ def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text
     langs = pairs.groupBy("lang").agg(F.sum("n").alias("of_lang"))
     groups = write_parquet(pairs.join(langs, "lang").select("pair", F.when(F.col("n") >= MIN_GROUP, F.col("pair")).when(
         F.col("of_lang") >= MIN_GROUP, F.col("lang")).otherwise("all").alias("group")), f"{work}/groups")
-    rows = rows.join(groups, "pair")
+    # A group's model is fitted on all its rows, those of sources with a model of their own included.
+    members = pairs.select("pair", F.explode(F.array("pair", "lang", F.lit("all"))).alias("group")).join(
+        groups.select("group").distinct(), "group", "left_semi")
+    rows = rows.join(write_parquet(members, f"{work}/members"), "pair")
 
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000) for i in range(_P)]
     start = rows.groupBy("group").agg(F.array(*quartiles).alias("q"))

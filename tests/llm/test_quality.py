@@ -53,6 +53,17 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert kept.columns == [*docs.columns, "n_words"] and kept.count() == 882
 
 
+def test_small_sources_are_judged_with_all_documents_of_their_language(spark):
+    """Made-up documents: small sources beside a large one, and a rare language; one text of each is full of symbols."""
+    rng = random.Random(9)
+    text = lambda end: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) + end for _ in range(200))
+    rows = [(i, text(""), "en", "large") for i in range(400)]
+    rows += [(1000, text("***"), "en", "one"), (1001, text("***"), "en", "three"), (1002, text(""), "en", "three"),
+             (1003, text(""), "en", "three"), (1004, text("***"), "rare", "large"), (1005, text(""), "rare", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge_quality(docs).collect() if not r.kept} == {1000, 1001, 1004}
+
+
 def test_stored_labels(spark, mid_dir):
     """Documents labelled good stay unless they fail the fixed limits; most of the others go."""
     verdicts = quality.quality_verdicts_job(spark, mid_dir).join(read_table(spark, mid_dir, "labels"), "doc_id").toPandas()
