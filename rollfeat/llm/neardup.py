@@ -13,6 +13,8 @@ duplicates belong to one group.
    text that the others vary. Pairs thus grow with the nodes, not with the square of a bucket.
 4. Signatures rule out pairs that are clearly apart; the rest are verified on their whole texts.
 5. Verified links are joined into groups by repeated large-star and small-star steps.
+6. Nodes of a large bucket that are then outside its largest group are compared with all its nodes of
+   other groups, and new links join the groups. So no two near nodes of a bucket stay apart.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from rollfeat.sources.tables import read_table, write_parquet
 SIMILARITY = 0.8
 ROWS = 5
 ALL_PAIRS = 16
+#: Nodes of a large bucket that are compared at a time with as many others.
+BLOCK = 128
 COORDINATES = 160
 _DART, _PLACE, _DEPTH, _TIME = hashing.mix(np.arange(11, 15, dtype=np.uint64)) | np.uint64(1)
 #: Dart time is cut into spans that double in length up to 1 and then stay there.
@@ -115,12 +119,32 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(signatures, pa.binary())], ["node", "signature"])
 
 
+#: The least agreement of signatures that chance allows at the threshold (four standard errors).
+_LEAST_AGREEMENT = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+
+
+def _matrix(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, COORDINATES)
+
+
 def _may_be_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree as far as chance allows at the threshold (four standard errors)."""
-    least = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+    """Pairs whose signatures agree as far as chance allows at the threshold."""
+    for batch in batches:
+        a, b = _matrix(batch.column(2)), _matrix(batch.column(3))
+        yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= _LEAST_AGREEMENT))
+
+
+def _may_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs between two blocks of nodes that are in different groups and may be near."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(-1, COORDINATES) for i in (2, 3))
-        yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= least))
+        for some, others in zip(*batch.columns):
+            (nodes, roots, signatures), (other_nodes, other_roots, other_signatures) = (
+                (v.field("node").to_numpy(), v.field("root").to_numpy(), _matrix(v.field("signature"))) for v in (some.values, others.values))
+            near = [(other_roots != root) & ((other_signatures == signature).mean(axis=1) >= _LEAST_AGREEMENT)
+                    for root, signature in zip(roots, signatures)]
+            i, j = np.nonzero(near)
+            a, b = nodes[i], other_nodes[j]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +155,18 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(signed: DataFrame, work: str) -> DataFrame:
-    """Pairs (a, b) of nodes to compare."""
+def _buckets(signed: DataFrame) -> DataFrame:
+    """(bucket, node, size) for the buckets that nodes share."""
     width = 2 * ROWS
     bands = signed.select("node", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES // ROWS - 1)),
         lambda k: F.xxhash64(k, F.substring("signature", k * width + 1, F.lit(width))))).alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = write_parquet(bands.join(sizes, "bucket"), f"{work}/shared")
+    return bands.join(sizes, "bucket")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare: all of a small bucket, those with the centre of a large one."""
     ties = shared.groupBy("node").agg(F.sum("size").alias("ties"))
     centres = (shared.where(F.col("size") > ALL_PAIRS).join(ties, "node")
                .groupBy("bucket").agg(F.max_by("node", F.struct("ties", "node")).alias("other")))
@@ -148,6 +176,21 @@ def _candidates(signed: DataFrame, work: str) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def _candidates_across(shared: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that share a large bucket, are in different groups and may be near."""
+    large = shared.where(F.col("size") > ALL_PAIRS).join(roots, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
+    split = (large.groupBy("bucket", "size", "root").agg(F.count("*").alias("n")).groupBy("bucket", "size")
+             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n")).where("n < size")
+             .select("bucket", "main", F.ceil((F.col("size") - F.col("n")) / BLOCK).alias("blocks"), F.ceil(F.col("size") / BLOCK).alias("other_blocks")))
+    members = large.drop("size").join(split, "bucket").join(signed, "node")
+    block = lambda blocks: F.pmod(F.xxhash64("node"), blocks)
+    nodes = F.collect_list(F.struct("node", "root", "signature"))
+    some = (members.where("root != main").groupBy("bucket", "other_blocks", block(F.col("blocks")).alias("block")).agg(nodes.alias("some"))
+            .select("bucket", "some", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)).alias("other")))
+    others = members.groupBy("bucket", block(F.col("other_blocks")).alias("other")).agg(nodes.alias("others"))
+    return some.join(others, ["bucket", "other"]).select("some", "others").mapInArrow(_may_join, "a long, b long").distinct()
+
+
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
@@ -172,20 +215,30 @@ def _components(links: DataFrame, work: str) -> DataFrame:
         step += 1
 
 
-def text_groups(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(node, root) of every text that is not the root of its group; a node is a text's 64-bit hash."""
-    work = new_run_dir(docs.sparkSession, "near_duplicates")
-    texts = docs.select(_node(text).alias("node"), F.col(text).alias("text"))
-    signed = write_parquet(texts.mapInArrow(_sign, "node long, signature binary").distinct(), f"{work}/signed")
-    pairs = _with_both(_candidates(signed, work), signed, "signature").mapInArrow(_may_be_near, "a long, b long")
-    pairs = write_parquet(pairs, f"{work}/pairs")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts reach the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # Most texts are in no pair; a table of at most 2^21 hash prefixes keeps them out of the shuffle.
     prefix = F.shiftrightunsigned("node", 43).alias("prefix")
     likely = texts.join(F.broadcast(wanted.select(prefix).distinct()), prefix == F.col("prefix"), "left_semi")
     wanted = likely.join(wanted, "node", "left_semi").distinct()
-    links = _with_both(pairs, wanted, "text").mapInArrow(_near, "a long, b long")
-    return _components(write_parquet(links, f"{work}/links"), work)
+    return _with_both(pairs, wanted, "text").mapInArrow(_near, "a long, b long")
+
+
+def text_groups(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(node, root) of every text that is not the root of its group; a node is a text's 64-bit hash."""
+    work = new_run_dir(docs.sparkSession, "near_duplicates")
+    texts = docs.select(_node(text).alias("node"), F.col(text).alias("text"))
+    signed = write_parquet(texts.mapInArrow(_sign, "node long, signature binary").distinct(), f"{work}/signed")
+    shared = write_parquet(_buckets(signed), f"{work}/shared")
+    pairs = _with_both(_candidates(shared), signed, "signature").mapInArrow(_may_be_near, "a long, b long")
+    links = _verified(write_parquet(pairs, f"{work}/pairs"), texts)
+    roots = _components(write_parquet(links, f"{work}/links"), f"{work}/first")
+    across = write_parquet(_candidates_across(shared, signed, roots), f"{work}/pairs-across")
+    if across.isEmpty():
+        return roots
+    links = write_parquet(_verified(across, texts), f"{work}/links-across")
+    return _components(links.union(roots.select("root", "node")), f"{work}/all")
 
 
 def _node(text: str) -> F.Column:

@@ -94,6 +94,23 @@ def test_one_large_group(spark):
     assert {(r.group_id, r.group_size) for r in groups} == {(0, 120)}
 
 
+def test_near_texts_that_are_far_from_the_large_group_s_centre(spark):
+    """Made-up copies of one text, and texts that are near to one of the copies only."""
+    rng = random.Random(5)
+    base = [str(rng.random())[2:] for _ in range(400)]
+    docs = []
+    for i in range(60):
+        copy = base[:5 * i] + [f"a{i}", f"b{i}"] + base[5 * i + 2:]
+        far = list(copy)
+        for k in range(8):
+            far[(5 * i + 30 + 37 * k) % 400] = f"c{i}x{k}"
+        docs += [(2 * i, " ".join(copy)), (2 * i + 1, " ".join(far))]
+    found = {}
+    for row in neardup.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        found.setdefault(row.group_id, []).append(row.doc_id)
+    assert sorted(sorted(g) for g in found.values()) == _brute_groups(docs)
+
+
 def test_null_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = neardup.near_duplicate_groups(spark.createDataFrame([(None, "a b"), (3, "a b"), (None, "c")], schema)).collect()
