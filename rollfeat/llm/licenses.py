@@ -22,8 +22,8 @@ from rollfeat.sources.tables import read_table
 
 CONTAINMENT = 0.8
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A block ends at an empty line, or at a line's end behind a closing mark; other line breaks wrap a block.
-BLOCK_END = r"\n[ \t\r]*\n|(?<=[.:;!?])[ \t\r]*\n"
+#: A block ends at an empty line; other line breaks wrap it, as notices also break lines behind a closing mark.
+BLOCK_END = r"\n[ \t\r]*\n"
 
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 #: Wording of common notices.

@@ -45,6 +45,36 @@ def test_equal_to_plain_comparison(spark):
     assert got == [_plain(t) for t in texts]
 
 
+def test_notices_in_their_published_lines(spark):
+    notices = {
+        "apache-notice": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0""",
+        "bsd-notice": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice""",
+        "gpl-notice": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+        "mit-notice": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+        "all-rights-reserved": "Copyright 2020 The Authors.\nAll rights reserved.\n",
+        "cc-by": "This work is licensed under a\nCreative Commons Attribution 4.0 International License.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    }
+    assert notices.keys() == licenses.TEMPLATES.keys()
+    rows = licenses.find_licenses(spark.createDataFrame(list(notices.items()), "doc_id string, text string")).collect()
+    assert all(r.doc_id in {m.label for m in r.notices} for r in rows)
+
+
 def test_labels_of_stored_documents(spark, mid_dir):
     rows = licenses.license_labels_job(spark, mid_dir).collect()
     assert {"mit", "apache", "gpl"} <= {x for r in rows for x in r.base_labels.split(",")}
