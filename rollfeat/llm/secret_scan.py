@@ -30,6 +30,11 @@ class Rule:
     least: int = 0
 
 
+#: A key from its first line to its last. Without a last line it ends with its body: header fields, long runs of
+#: base64 characters, quoted or not, and a shorter run on a line of its own.
+KEY_RULE = Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+                r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:[\s\"'+,>#*|\\]*+[A-Za-z0-9+/=\\]{20,}+)*+"
+                r"(?:[\"'+,\x20\t]*+\r?\n[\"'>#*|\x20\t]*+[A-Za-z0-9+/=\\]++(?=[\"',;\x20\t\r]*+(?:\n|\Z)))?+)")
 #: An expression that stands for whole runs asks for their least length itself.
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -37,11 +42,11 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     Rule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abp]-[A-Za-z0-9-]{20,}"),
 )
-RULES = BASE_RULES + MORE_RULES
+#: Keys come first, as masks of other rules within a key would hide where it begins and ends.
+RULES = (KEY_RULE, *BASE_RULES, *MORE_RULES)
 
 _ALWAYS = frozenset([frozenset()])
 _MOST = 64
