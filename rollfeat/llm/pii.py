@@ -25,13 +25,23 @@ KEY_CONF = "rollfeat.pseudonym.key"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+){0,8}\.[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?!\.?[0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,5}(?:[ .-]?[0-9]{2,5}){1,3}"
-             r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9A-Za-z])",
     "national_id": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
     "date": r"(?<![0-9A-Za-z./-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z-])",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: The usual groupings, looked for at every place, so that a number in front or behind does not hide a card.
+_USUAL_CARD = (r"(?<![0-9A-Za-z])(?=([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z]))")
+_LOCAL_PHONE = r"(?<![0-9A-Za-z+])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z])"
+#: Where a value begins that a telephone or card number in front of it must not run into.
+_NEXT = "|".join([*PATTERNS.values(), _LOCAL_PHONE])
+#: At most 15 digits, the country's included.
+_PHONE = (rf"(?<![0-9A-Za-z+])\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9]{{2,5}}(?:(?:[ .-](?!{_NEXT}|<card>))?[0-9]{{2,5}}){{1,3}}"
+          rf"(?![0-9A-Za-z])(?<!\+{'[ .()-]{0,2}[0-9]' * 16}[0-9 .()-]{{0,20}})|{_LOCAL_PHONE}")
+#: All kinds of values; ``<card>`` stands for the valid card numbers of a text.
+_ANY = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), _PHONE, "(?<![0-9A-Za-z])<card>"])
+_NOTHING = "(?!)"
+PATTERNS["phone"] = _PHONE.replace("<card>", _NOTHING)
+#: Digits in any grouping.
+PATTERNS["card"] = rf"(?<![0-9A-Za-z])[0-9](?:(?:[ -](?!{_NEXT}))?[0-9]){{12,18}}(?![0-9A-Za-z])"
 #: 28 years, 10,227 days, as the product of two radices; the first cycle starts in 1901.
 _CYCLE = (21, 487)
 _CYCLE_START = "1901-01-01"
@@ -77,6 +87,17 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _valid_card(value: Column) -> Column:
+    return _luhn_sum(_digits(value), 1) % 10 == 0
+
+
+def _pattern(text: Column) -> Column:
+    """What to look for in a text: all kinds of values, but of card numbers only its valid ones."""
+    found = F.concat(F.regexp_extract_all(text, F.lit(PATTERNS["card"]), F.lit(0)), F.regexp_extract_all(text, F.lit(_USUAL_CARD), F.lit(1)))
+    cards = F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), F.array_join(F.filter(F.array_distinct(found), _valid_card), "|"))
+    return F.replace(F.lit(_ANY), F.lit("<card>"), F.when(cards != "", F.concat(F.lit("(?:"), cards, F.lit(")(?![0-9A-Za-z])"))).otherwise(_NOTHING))
+
+
 def _pseudonym(kind: str, value: Column, key: Column) -> Column:
     """The pseudonym of a match; null where it is not a valid value of its kind."""
     key = F.concat_ws("|", key, F.lit(kind))
@@ -89,8 +110,7 @@ def _pseudonym(kind: str, value: Column, key: Column) -> Column:
     if kind == "card":
         # The last digit is left out of the permutation and computed anew.
         body = _characters(F.left(value, F.length(value) - 1), F.lit(0), key)
-        valid = _luhn_sum(_digits(value), 1) % 10 == 0
-        return F.when(valid, F.concat(body, ((10 - _luhn_sum(_digits(body), 0) % 10) % 10).cast("string")))
+        return F.when(_valid_card(value), F.concat(body, ((10 - _luhn_sum(_digits(body), 0) % 10) % 10).cast("string")))
     if kind == "phone":
         prefix = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0))
         return F.when(F.length(_digits(value)).between(7, 15), _characters(value, prefix, key))
@@ -116,8 +136,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", counts: str = "n
     names = [c for c in docs.columns if c != text]
     parted = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("others") if names else F.struct(F.lit(0)).alias("others"), F.col(text).alias("text"),
-        F.when(likely, F.regexp_extract_all(F.col(text), F.lit(_ANY), 0)).alias("values"))
-    parted = parted.select("others", "text", F.when(F.size("values") > 0, F.split("text", _ANY)).alias("pieces"), "values")
+        F.when(likely, _pattern(F.col(text))).alias("pattern"))
+    parted = parted.select("others", "text", "pattern", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("values"))
+    parted = parted.select("others", "text", F.when(F.size("values") > 0, F.split("text", F.col("pattern"))).alias("pieces"), "values")
 
     def replace(value: Column) -> Column:
         pseudonym = F.coalesce(*[F.when(value.rlike(f"^(?:{pattern})$"), _pseudonym(kind, value, secret))
