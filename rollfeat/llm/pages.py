@@ -46,6 +46,8 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
          "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share",
          "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Elements whose id, within an article, is mostly an anchor made from their heading; only a whole name counts there.
+ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: An element that ends when one of its kind, or for a paragraph any block, begins inside it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -54,7 +56,7 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"
 _NAME_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
-def _is_other(tag: str, attributes: str) -> bool:
+def _is_other(tag: str, attributes: str, anchored: bool) -> bool:
     """Whether an element names itself as something other than the article."""
     if tag in OTHER:
         return True
@@ -64,7 +66,10 @@ def _is_other(tag: str, attributes: str) -> bool:
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in ROLES:
             return True
-        if name in ("class", "id") and not NAMES.isdisjoint(w.lower() for w in _NAME_WORD.findall(value)):
+        if name == "id" and anchored:
+            if value.strip().lower() in NAMES:
+                return True
+        elif name in ("class", "id") and not NAMES.isdisjoint(w.lower() for w in _NAME_WORD.findall(value)):
             return True
     return False
 
@@ -109,7 +114,8 @@ class Page:
             self._close(_ENDS[tag], within=CONTAINERS)
         elif tag in BLOCKS:
             self._close({"p"}, within=CONTAINERS | {"article", "main", "td", "th", "li"})
-        element = [tag, len(self.pieces), None, _is_other(tag, attributes), None]
+        anchored = tag in ANCHORED and any(e[0] in ("article", "main") for e, _ in self._open)
+        element = [tag, len(self.pieces), None, _is_other(tag, attributes, anchored), None]
         self.elements.append(element)
         self._open.append((element, xxhash.xxh3_64(f"<{tag} {attributes.strip()}>")))
 

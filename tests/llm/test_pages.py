@@ -21,6 +21,13 @@ def test_blocks_and_references():
         "", "plain text", "a b", "y", "<", "<a", "&lt;"]
 
 
+def test_anchors_within_an_article_stay():
+    source = ("<section id='related-links'>Links</section><article><section id='related-work'><h2 id='menu-items'>Menus</h2><p>a</p></section>"
+              "<section class=level2 id=notice-periods>b</section><section id=comments>c</section><div id='share-bar'>d</div></article>")
+    assert Page(source).text() == "Menus a b"
+    assert Page(source.replace("article>", "main>")).text() == "Menus a b"
+
+
 def test_recurring_subtrees_go_and_quoted_paragraphs_stay(spark):
     """Unnamed template parts recur on a host; pages of another host and copies of one page keep theirs."""
     page = lambda i: f"<div><p>Read our other offers</p></div><article><p>story {i}</p><div>follow us</div><p>a saying all quote</p></article>"
