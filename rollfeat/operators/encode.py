@@ -17,15 +17,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfeat.functions.columns import text_columns
-from rollfeat.operators.impute import text_value_counts
+from rollfeat.operators.impute import FillValues, apply_fill_values, text_value_counts
+from rollfeat.operators.running import places
 from rollfeat.session import new_run_dir
 from rollfeat.sources.tables import write_parquet
 
@@ -33,23 +35,6 @@ ONEHOT_SUFFIX = "_ONEHOT_ENCODED"
 MAP_SCHEMA = "value string, category_index int, row_count bigint, column_name string"
 
 
-def _ranked(counts: DataFrame, path: str) -> DataFrame:
-    """Add ``category_index``, each value's place in its column's order.
-
-    A global sort places all values; the index is the place within the sorted partition plus what
-    earlier partitions hold of the same column, so no task ranks a whole column.
-    """
-    placed = write_parquet(
-        counts.orderBy("column_name", F.desc("row_count"), "value")
-        .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), path)
-    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (placed.groupBy("column_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-             .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))))
-    return placed.join(spans, ["column_name", "part"]).select(
-        "column_name", "value", (F.col("place") - F.col("first") + F.col("before")).cast("int").alias("category_index"),
-        "row_count")
-
-
 def category_map(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value, category_index, row_count) for every text column.
 
@@ -66,7 +51,8 @@ def category_map(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         "column_name", F.lit(None).cast("string").alias("value"),
         F.coalesce("k", F.lit(0)).cast("int").alias("category_index"),
         F.coalesce("n_null", F.lit(0)).cast("bigint").alias("row_count"))
-    return _ranked(counts.where("value IS NOT NULL"), f"{work}/placed").unionByName(null_rows)
+    ranked = places(counts.where("value IS NOT NULL"), ["column_name"], [F.desc("row_count"), "value"], f"{work}/placed")
+    return ranked.select("column_name", "value", (F.col("place") - 1).cast("int").alias("category_index"), "row_count").unionByName(null_rows)
 
 
 @dataclass
@@ -124,22 +110,50 @@ def apply_encoder(df: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     return encoder.transform(df)
 
 
-def feature_array(df: DataFrame, exclude: Sequence[str] = ("label", "SK_ID_CURR")) -> Column:
-    """Every other column, in column order, as one array of doubles (arrays and vectors spliced in)."""
-    parts = []
-    for f in df.schema.fields:
-        if f.name in set(exclude):
-            continue
-        if isinstance(f.dataType, T.ArrayType):
-            parts.append(F.col(f.name).cast("array<double>"))
-        elif isinstance(f.dataType, VectorUDT):
-            parts.append(vector_to_array(F.col(f.name)))
-        else:
-            parts.append(F.array(F.col(f.name).cast("double")))
-    return F.concat(*parts)
+def feature_assembler(columns: Sequence[str], output: str = "FEATURES") -> VectorAssembler:
+    """Puts numeric and vector columns into one vector, in the given order; mostly empty vectors stay sparse."""
+    return VectorAssembler(inputCols=list(columns), outputCol=output)
 
 
 def assemble_features(df: DataFrame, exclude: Sequence[str] = ("label", "SK_ID_CURR"),
                       output: str = "FEATURES") -> DataFrame:
-    """Append ``output``: a dense ML vector of every other column in column order."""
-    return df.withColumn(output, array_to_vector(feature_array(df, exclude)))
+    """Append ``output``: one ML vector of every other column in column order, arrays of numbers included."""
+    columns = [f for f in df.schema.fields if f.name not in exclude]
+    arrays = {f.name: f"{f.name}_VECTOR" for f in columns if isinstance(f.dataType, T.ArrayType)}
+    vectors = df.withColumns({vector: array_to_vector(F.col(c).cast("array<double>")) for c, vector in arrays.items()})
+    return feature_assembler([arrays.get(f.name, f.name) for f in columns], output).transform(vectors).drop(*arrays.values())
+
+
+class FeatureEncoding(Transformer, MLWritable, MLReadable):
+    """Pipeline stage that encodes the text columns of a feature table and fills its numeric gaps."""
+
+    def __init__(self, encoder: CategoryEncoder, fills: FillValues) -> None:
+        super().__init__()
+        self.encoder, self.fills = encoder, fills
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return apply_fill_values(self.encoder.transform(dataset), self.fills)
+
+    def write(self) -> MLWriter:
+        return _EncodingWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _EncodingReader()
+
+
+class _EncodingWriter(MLWriter):
+    def __init__(self, stage: FeatureEncoding) -> None:
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"fills": self.stage.fills.numeric})
+        self.stage.encoder.save(self.sparkSession, f"{path}/categories")
+
+
+class _EncodingReader(MLReader):
+    def load(self, path: str) -> FeatureEncoding:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = FeatureEncoding(CategoryEncoder.load(self.sparkSession, f"{path}/categories"), FillValues(numeric=metadata["fills"]))
+        return stage._resetUid(metadata["uid"])

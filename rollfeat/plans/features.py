@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from rollfeat.functions.columns import is_text
 from rollfeat.functions.sqltext import ddl_columns
 from rollfeat.operators.columns import real_label, split_by_label
-from rollfeat.operators.encode import CategoryEncoder, apply_encoder, assemble_features, category_map, fit_encoder
-from rollfeat.operators.impute import FillValues, apply_fill_values, column_entries, fit_fill_values
+from rollfeat.operators.encode import (
+    CategoryEncoder, FeatureEncoding, apply_encoder, assemble_features, category_map, fit_encoder,
+)
+from rollfeat.operators.impute import FillValues, column_entries, fit_fill_values
 from rollfeat.plans.applications import engineer_applications
 from rollfeat.plans.cleaning import clean_all
 from rollfeat.plans.rollups import (
@@ -95,19 +97,16 @@ def fit_feature_fills(features: DataFrame) -> FillValues:
     return fills
 
 
-def encode_feature_table(features: DataFrame) -> tuple[DataFrame, CategoryEncoder, FillValues]:
-    """One-hot encode every text column and fill remaining numeric gaps; return the fitted state too."""
-    encoder = fit_encoder(features)
-    fills = fit_feature_fills(features)
-    return apply_fill_values(apply_encoder(features, encoder), fills), encoder, fills
+def fit_feature_encoding(features: DataFrame) -> FeatureEncoding:
+    """The stage that one-hot encodes every text column and fills the remaining numeric gaps."""
+    return FeatureEncoding(fit_encoder(features), fit_feature_fills(features))
 
 
 def write_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Feature table, encoder and the training and scoring tables, all written under ``out_dir``."""
+    """Feature table, its encoding and the training and scoring tables, all written under ``out_dir``."""
     features = write_feature_table(spark, data_dir, out_dir)
-    encoded, encoder, fills = encode_feature_table(features)
-    encoder.save(spark, f"{out_dir}/encoder")
-    encoded.write.parquet(f"{out_dir}/model_inputs")
+    encoding = fit_feature_encoding(features)
+    encoding.transform(features).write.parquet(f"{out_dir}/model_inputs")
     inputs = spark.read.parquet(f"{out_dir}/model_inputs")
     train, test = split_by_label(inputs, LABEL)
     # The stacked input leaves few partitions; boosting passes over these rows many times.
@@ -119,8 +118,7 @@ def write_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict
         "inputs": inputs,
         "train": spark.read.parquet(f"{out_dir}/train"),
         "test": spark.read.parquet(f"{out_dir}/test"),
-        "encoder": encoder,
-        "fills": fills,
+        "encoding": encoding,
     }
 
 

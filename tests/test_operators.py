@@ -195,3 +195,9 @@ def test_command_line_lists_and_resolves_jobs():
     jobs = available_jobs()
     assert "rollups:installments_rollup_job" in jobs and "incremental:incremental_installments_rollup_job" in jobs
     assert all(callable(resolve(j)) for j in jobs)
+
+
+def test_assembled_rows_do_not_grow_with_categories(spark):
+    df = spark.range(3000).select(F.col("id").alias("SK_ID_CURR"), F.lit(1).alias("label"), F.col("id").cast("string").alias("s"), F.lit(2.5).alias("x"))
+    rows = assemble_features(fit_encoder(df).transform(df)).select("FEATURES").take(5)
+    assert all(r.FEATURES.size == 3001 and r.FEATURES.numNonzeros() == 2 and len(r.FEATURES.indices) == 2 for r in rows)
