@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollfeat.operators.columns import UNLABELLED
 from rollfeat.operators.profile import distinct_estimate
-from rollfeat.sources.tables import BUREAU_KEY, CREDIT_TABLES, ENTITY_KEY, read_table
+from rollfeat.session import new_run_dir
+from rollfeat.sources.tables import BUREAU_KEY, CREDIT_TABLES, ENTITY_KEY, LABEL, read_table
 
 # History tables that carry the applicant key, with the count column each gets in reports.
 APPLICANT_HISTORY: dict[str, str] = {
@@ -135,6 +137,40 @@ def approx_distinct_applicants_job(spark: SparkSession, data_dir: str, lg_nomina
     ])
 
 
+APPLICATION_RULES = ("label_is_marker", "label_missing", "key_repeated")
+
+
+def failing_applications(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """All rows that break a rule, once per rule, with ``rule`` and ``table_name``.
+
+    A labelled application must have a label other than the mark of unlabelled ones, and no key may stand
+    on two rows of both tables together. Rows without a key are not repeated.
+    """
+    apps = labelled.withColumn("table_name", F.lit("application_train")).unionByName(
+        unlabelled.withColumn("table_name", F.lit("application_test")), allowMissingColumns=True)
+    repeated = rows_per_key(apps.where(F.col(ENTITY_KEY).isNotNull()), ENTITY_KEY, "key_rows").where("key_rows > 1")
+    broken = {"label_is_marker": F.col(LABEL) == UNLABELLED,
+              "label_missing": F.col(LABEL).isNull() & (F.col("table_name") == "application_train"),
+              "key_repeated": F.col("key_rows").isNotNull()}
+    rules = F.array_compact(F.array(*[F.when(broken[rule], F.lit(rule)) for rule in APPLICATION_RULES]))
+    return apps.join(repeated, ENTITY_KEY, "left").withColumn("rule", F.explode(rules)).select("rule", "table_name", *labelled.columns)
+
+
+def write_failing_applications(labelled: DataFrame, unlabelled: DataFrame, path: str) -> DataFrame:
+    """Write the failing rows to ``path``, a folder per rule; return how many each rule has, 0 included."""
+    failing_applications(labelled, unlabelled).write.partitionBy("rule").parquet(path)
+    spark = labelled.sparkSession
+    rules = spark.createDataFrame([(rule,) for rule in APPLICATION_RULES], "rule string")
+    written = spark.read.schema("table_name string, rule string").parquet(path).groupBy("rule").agg(F.count("*").alias("failing_rows"))
+    return rules.join(written, "rule", "left").fillna(0)
+
+
+def validate_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that would land in the wrong part, in neither or in both when the tables are split for training."""
+    tables = [read_table(spark, data_dir, t) for t in ("application_train", "application_test")]
+    return write_failing_applications(*tables, f"{new_run_dir(spark, 'validate_applications')}/failing_rows")
+
+
 # ---------------------------------------------------------------------------------------------
 # Check SQL (DuckDB dialect).
 
@@ -190,3 +226,10 @@ BUREAU_ACCOUNTS_WITHOUT_BALANCE_SQL = (
     "FROM bureau b LEFT JOIN (SELECT DISTINCT SK_ID_BUREAU FROM bureau_balance) bb ON b.SK_ID_BUREAU = bb.SK_ID_BUREAU "
     "WHERE b.SK_ID_CURR IS NOT NULL GROUP BY b.SK_ID_CURR"
 )
+
+VALIDATE_APPLICATIONS_SQL = """
+WITH apps AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test)
+SELECT 'label_is_marker' AS rule, COUNT(*) AS failing_rows FROM application_train WHERE TARGET = -23
+UNION ALL SELECT 'label_missing', COUNT(*) FROM application_train WHERE TARGET IS NULL
+UNION ALL SELECT 'key_repeated', COUNT(*) FROM apps WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM apps GROUP BY SK_ID_CURR HAVING COUNT(*) > 1)
+"""

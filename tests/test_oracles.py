@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_frames_match, duckdb_frame, spark_frame
-from rollfeat.plans import applications, cleaning, exchange, features, profiling, quality, rollups, steps
+from rollfeat.plans import applications, cleaning, exchange, features, loans, profiling, quality, rollups, steps
 
 CASES = [
     ("bureau_balance_account_stats", rollups.bureau_account_stats_job, rollups.BUREAU_ACCOUNT_STATS_SQL, ["SK_ID_BUREAU"]),
@@ -68,6 +68,10 @@ CASES = [
     ("null_invalid_values", steps.null_invalid_values_job, steps.NULL_INVALID_VALUES_SQL, ["SK_ID_CURR"]),
     ("ratio_features", steps.ratio_features_job, steps.RATIO_FEATURES_SQL, ["SK_ID_CURR"]),
     ("smoothed_ratio_features", steps.smoothed_ratio_features_job, steps.SMOOTHED_RATIO_FEATURES_SQL, ["SK_ID_CURR"]),
+    ("previous_loan_performance", loans.previous_loan_performance_job, loans.PREVIOUS_LOAN_PERFORMANCE_SQL, ["SK_ID_PREV"]),
+    ("delinquency_episodes", loans.delinquency_episodes_job, loans.DELINQUENCY_EPISODES_SQL, ["SK_ID_PREV", "first_month"]),
+    ("reconcile_instalments", loans.reconcile_instalments_job, loans.RECONCILE_INSTALMENTS_SQL, loans.INSTALMENT),
+    ("validate_applications", quality.validate_applications_job, quality.VALIDATE_APPLICATIONS_SQL, ["rule"]),
     ("regression_rmse", steps.regression_rmse_job, steps.REGRESSION_RMSE_SQL, ["rows"]),
 ]
 
