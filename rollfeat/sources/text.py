@@ -39,9 +39,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_key: str
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             infer: bool = False) -> DataFrame:
-    """Read a headered CSV folder with a declared schema, or guessing types when ``infer``."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
+    """Read a headered CSV folder with a declared schema, or guessing types when ``infer``.
+
+    Several tasks share a large file. Values that hold line breaks need ``multi_line``, which leaves
+    each file to one task.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
