@@ -35,6 +35,8 @@ CHUNKS = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Chunks and pieces a task remembers, and the longest of them in characters; others are merged each time.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
+#: Token ids that are decoded at a time; a longer text is decoded by itself.
+DECODED_AT_ONCE = 1 << 18
 
 _NO_MERGE = 1 << 62
 
@@ -55,14 +57,18 @@ class Vocabulary:
         self.byte_ids = [0] * 256
         for name, byte in names.items():
             self.byte_ids[byte] = vocab[name]
-        self.token_bytes = {i: bytes(names[c] for c in token) for token, i in vocab.items()}
+        token_bytes = {i: bytes(names[c] for c in token) for token, i in vocab.items()}
         #: (left id, right id) -> (rank, merged id)
         self.merges = {}
         for rank, pair in enumerate(content["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.token_bytes |= {i: token.encode() for token, i in self.added.items()}
+        token_bytes |= {i: token.encode() for token, i in self.added.items()}
+        #: All tokens' bytes one after another by id, and where each token starts, with the end last.
+        in_order = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)]
+        self.token_data = np.frombuffer(b"".join(in_order), np.uint8)
+        self.token_starts = np.cumsum([0, *map(len, in_order)], dtype=np.int32)
 
 
 def merge_piece(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -145,6 +151,21 @@ class Encoder:
                         for i, part in enumerate(self.split(text)))
 
 
+def decode_lists(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts of lists of ids that stand one after another, list k from ``offsets[k]`` to ``offsets[k + 1]``."""
+    starts = vocabulary.token_starts
+    lengths = starts[ids + 1] - starts[ids]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    # Where each byte of the texts stands among the tokens' bytes.
+    places = np.repeat(starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])
+    data = pa.py_buffer(vocabulary.token_data[places])
+    texts = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(ends[offsets].astype(np.int32)), data])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 class Tokenizer:
     """Column functions for one tokenizer file."""
 
@@ -174,12 +195,14 @@ class Tokenizer:
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
-        token_bytes = self._per_task(lambda vocabulary: vocabulary.token_bytes)
-
         def run(lists: pa.Array) -> pa.Array:
-            get, values, offsets = token_bytes().__getitem__, lists.values.to_numpy(), lists.offsets.to_numpy()
-            return pa.array([b"".join(map(get, values[a:b].tolist())).decode("utf-8", "replace")
-                             for a, b in zip(offsets, offsets[1:])], pa.string())
+            values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+            done, first = [], 0
+            while first < len(lists):
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODED_AT_ONCE, "right")) - 1)
+                done.append(decode_lists(self._vocabulary.value, values[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]))
+                first = last
+            return pa.concat_arrays(done) if done else pa.array([], pa.string())
         return F.arrow_udf(run, T.StringType())(ids)
 
 
