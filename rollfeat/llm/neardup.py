@@ -13,8 +13,10 @@ duplicates belong to one group.
    text that the others vary. Pairs thus grow with the nodes, not with the square of a bucket.
 4. Signatures rule out pairs that are clearly apart; the rest are verified on their whole texts.
 5. Verified links are joined into groups by repeated large-star and small-star steps.
-6. Nodes of a large bucket that are then outside its largest group are compared with all its nodes of
-   other groups, and new links join the groups. So no two near nodes of a bucket stay apart.
+6. Large buckets with the same centre are a family. Its nodes outside its largest group are compared
+   with all its nodes of other groups, so no two near nodes of a bucket stay apart. Both sides are cut
+   into blocks; a task compares two blocks and returns only links that join groups, at most one per
+   node, never a row per pair.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +37,9 @@ from rollfeat.sources.tables import read_table, write_parquet
 SIMILARITY = 0.8
 ROWS = 5
 ALL_PAIRS = 16
-#: Nodes of a large bucket that are compared at a time with as many others.
-BLOCK = 128
+#: Nodes of a family, and bytes of their texts, that are compared at a time with as many others.
+BLOCK = 512
+BLOCK_BYTES = 1 << 24
 COORDINATES = 160
 _DART, _PLACE, _DEPTH, _TIME = hashing.mix(np.arange(11, 15, dtype=np.uint64)) | np.uint64(1)
 #: Dart time is cut into spans that double in length up to 1 and then stay there.
@@ -108,15 +112,17 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of the texts that have words, 16 bits of each dart's id."""
+    """Signatures of the texts that have words, 16 bits of each dart's id, and the texts' lengths."""
     for batch in batches:
         rows, signatures = [], []
         for i, words in enumerate(hashing.text_words(batch.column(1))):
             if len(words):
                 rows.append(i)
                 signatures.append(dart_minhash(*weighted_shingles(words)).astype("<u2").tobytes())
+        signed = batch.take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(signatures, pa.binary())], ["node", "signature"])
+            [signed.column(0), pa.array(signatures, pa.binary()), pc.binary_length(signed.column(1)).cast(pa.int64())],
+            ["node", "signature", "bytes"])
 
 
 #: The least agreement of signatures that chance allows at the threshold (four standard errors).
@@ -134,17 +140,49 @@ def _may_be_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= _LEAST_AGREEMENT))
 
 
-def _may_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs between two blocks of nodes that are in different groups and may be near."""
+def _agreement(signature: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    return (signatures == signature).mean(axis=1)
+
+
+_MEMBER = "family long, block long, other long, outside boolean, node long, root long, signature binary"
+
+
+def _doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of two blocks that may be near a node of the other block and of another group."""
     for batch in batches:
-        for some, others in zip(*batch.columns):
-            (nodes, roots, signatures), (other_nodes, other_roots, other_signatures) = (
-                (v.field("node").to_numpy(), v.field("root").to_numpy(), _matrix(v.field("signature"))) for v in (some.values, others.values))
-            near = [(other_roots != root) & ((other_signatures == signature).mean(axis=1) >= _LEAST_AGREEMENT)
-                    for root, signature in zip(roots, signatures)]
-            i, j = np.nonzero(near)
-            a, b = nodes[i], other_nodes[j]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        for row in range(batch.num_rows):
+            pair = batch.slice(row, 1)
+            outside, others = (pair.column(name)[0].values for name in ("some", "others"))
+            roots, signatures = others.field("root").to_numpy(), _matrix(others.field("signature"))
+            near = np.stack([(roots != root) & (_agreement(signature, signatures) >= _LEAST_AGREEMENT)
+                             for root, signature in zip(outside.field("root").to_numpy(), _matrix(outside.field("signature")))])
+            for nodes, kept, side in ((outside, near.any(axis=1), True), (others, near.any(axis=0), False)):
+                nodes = nodes.filter(pa.array(kept))
+                key = [pa.repeat(pair.column(name)[0], len(nodes)) for name in ("family", "block", "other")]
+                yield pa.RecordBatch.from_arrays([*key, pa.repeat(side, len(nodes)), *nodes.flatten()], [c.split()[0] for c in _MEMBER.split(", ")])
+
+
+def _joining_links(members: pa.Table) -> pa.Table:
+    """Links between nodes of two blocks that join their groups, the likeliest pairs tried first."""
+    sides = [members.filter(pc.equal(members["outside"], side)) for side in (True, False)]
+    (nodes, other_nodes), (roots, other_roots) = ([side[c].to_numpy() for side in sides] for c in ("node", "root"))
+    signatures, other_signatures = (_matrix(side["signature"]) for side in sides)
+    texts, other_texts = ([weighted_shingles(words) for words in hashing.text_words(side["text"])] for side in sides)
+    agreement = np.array([_agreement(s, other_signatures) for s in signatures]).reshape(len(nodes), len(other_nodes))
+    i, j = np.nonzero((agreement >= _LEAST_AGREEMENT) & (roots[:, None] != other_roots))
+    likeliest = np.argsort(-agreement[i, j], kind="stable")
+    joined, links = {}, []
+
+    def group(root: int) -> int:
+        while root in joined:
+            root = joined[root]
+        return root
+    for x, y in zip(i[likeliest].tolist(), j[likeliest].tolist()):
+        a, b = group(roots[x]), group(other_roots[y])
+        if a != b and weighted_jaccard(texts[x], other_texts[y]) >= SIMILARITY:
+            joined[a] = b
+            links.append(sorted((nodes[x], other_nodes[y])))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,30 +203,42 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return bands.join(sizes, "bucket")
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes to compare: all of a small bucket, those with the centre of a large one."""
+def _centres(shared: DataFrame) -> DataFrame:
+    """(bucket, centre) of the large buckets."""
     ties = shared.groupBy("node").agg(F.sum("size").alias("ties"))
-    centres = (shared.where(F.col("size") > ALL_PAIRS).join(ties, "node")
-               .groupBy("bucket").agg(F.max_by("node", F.struct("ties", "node")).alias("other")))
+    return (shared.where(F.col("size") > ALL_PAIRS).join(ties, "node")
+            .groupBy("bucket").agg(F.max_by("node", F.struct("ties", "node")).alias("centre")))
+
+
+def _candidates(shared: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare: all of a small bucket, those with the centre of a large one."""
     few = shared.where(F.col("size") <= ALL_PAIRS)
-    pairs = shared.join(centres, "bucket").union(few.join(few.select("bucket", F.col("node").alias("other")), "bucket"))
+    pairs = (shared.join(centres.withColumnRenamed("centre", "other"), "bucket")
+             .union(few.join(few.select("bucket", F.col("node").alias("other")), "bucket")))
     return (pairs.where("node != other")
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _candidates_across(shared: DataFrame, signed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a large bucket, are in different groups and may be near."""
-    large = shared.where(F.col("size") > ALL_PAIRS).join(roots, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
-    split = (large.groupBy("bucket", "size", "root").agg(F.count("*").alias("n")).groupBy("bucket", "size")
-             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n")).where("n < size")
-             .select("bucket", "main", F.ceil((F.col("size") - F.col("n")) / BLOCK).alias("blocks"), F.ceil(F.col("size") / BLOCK).alias("other_blocks")))
-    members = large.drop("size").join(split, "bucket").join(signed, "node")
+def _links_across(shared: DataFrame, centres: DataFrame, signed: DataFrame, roots: DataFrame, texts: DataFrame, work: str) -> DataFrame:
+    """Links that join groups within the families of large buckets."""
+    families = shared.join(centres, "bucket").select(F.col("centre").alias("family"), "node").distinct()
+    members = write_parquet(families.join(roots, "node", "left").join(signed, "node").select(
+        "family", "node", F.coalesce("root", "node").alias("root"), "signature", "bytes"), f"{work}/members")
+    sizes = members.groupBy("family", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = lambda n, b: F.greatest(F.ceil(n / BLOCK), F.ceil(b / BLOCK_BYTES))
+    split = sizes.groupBy("family").agg(
+        F.max(F.struct("n", "root", "bytes")).alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).where("main.n < n").select(
+        "family", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("blocks"),
+        blocks(F.col("n"), F.col("bytes")).alias("other_blocks"))
+    members = members.join(split, "family")
     block = lambda blocks: F.pmod(F.xxhash64("node"), blocks)
     nodes = F.collect_list(F.struct("node", "root", "signature"))
-    some = (members.where("root != main").groupBy("bucket", "other_blocks", block(F.col("blocks")).alias("block")).agg(nodes.alias("some"))
-            .select("bucket", "some", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)).alias("other")))
-    others = members.groupBy("bucket", block(F.col("other_blocks")).alias("other")).agg(nodes.alias("others"))
-    return some.join(others, ["bucket", "other"]).select("some", "others").mapInArrow(_may_join, "a long, b long").distinct()
+    some = (members.where("root != main").groupBy("family", "other_blocks", block(F.col("blocks")).alias("block")).agg(nodes.alias("some"))
+            .select("family", "block", "some", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)).alias("other")))
+    others = members.groupBy("family", block(F.col("other_blocks")).alias("other")).agg(nodes.alias("others"))
+    doubtful = write_parquet(some.join(others, ["family", "other"]).mapInArrow(_doubtful, _MEMBER), f"{work}/doubtful")
+    wanted = doubtful.join(_texts_of(doubtful.select("node").distinct(), texts), "node")
+    return wanted.groupBy("family", "block", "other").applyInArrow(_joining_links, "a long, b long").distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -215,13 +265,17 @@ def _components(links: DataFrame, work: str) -> DataFrame:
         step += 1
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, text) of the given nodes."""
     # Most texts are in no pair; a table of at most 2^21 hash prefixes keeps them out of the shuffle.
     prefix = F.shiftrightunsigned("node", 43).alias("prefix")
-    likely = texts.join(F.broadcast(wanted.select(prefix).distinct()), prefix == F.col("prefix"), "left_semi")
-    wanted = likely.join(wanted, "node", "left_semi").distinct()
+    likely = texts.join(F.broadcast(nodes.select(prefix).distinct()), prefix == F.col("prefix"), "left_semi")
+    return likely.join(nodes, "node", "left_semi").distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts reach the threshold."""
+    wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts)
     return _with_both(pairs, wanted, "text").mapInArrow(_near, "a long, b long")
 
 
@@ -229,16 +283,16 @@ def text_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, root) of every text that is not the root of its group; a node is a text's 64-bit hash."""
     work = new_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.select(_node(text).alias("node"), F.col(text).alias("text"))
-    signed = write_parquet(texts.mapInArrow(_sign, "node long, signature binary").distinct(), f"{work}/signed")
+    signed = write_parquet(texts.mapInArrow(_sign, "node long, signature binary, bytes long").distinct(), f"{work}/signed")
     shared = write_parquet(_buckets(signed), f"{work}/shared")
-    pairs = _with_both(_candidates(shared), signed, "signature").mapInArrow(_may_be_near, "a long, b long")
+    centres = write_parquet(_centres(shared), f"{work}/centres")
+    pairs = _with_both(_candidates(shared, centres), signed, "signature").mapInArrow(_may_be_near, "a long, b long")
     links = _verified(write_parquet(pairs, f"{work}/pairs"), texts)
     roots = _components(write_parquet(links, f"{work}/links"), f"{work}/first")
-    across = write_parquet(_candidates_across(shared, signed, roots), f"{work}/pairs-across")
+    across = write_parquet(_links_across(shared, centres, signed, roots, texts, work), f"{work}/links-across")
     if across.isEmpty():
         return roots
-    links = write_parquet(_verified(across, texts), f"{work}/links-across")
-    return _components(links.union(roots.select("root", "node")), f"{work}/all")
+    return _components(across.union(roots.select("root", "node")), f"{work}/all")
 
 
 def _node(text: str) -> F.Column:
@@ -267,7 +321,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     best = (docs.select(F.col(doc_id).alias("id"), node.alias("node")).join(roots, "node", "left")
             .groupBy(F.coalesce("root", "node")).agg(F.min_by("node", F.struct(F.col("id").isNull(), "id")).alias("node")))
     one_each = docs.groupBy(node.alias("node")).agg(
-        F.min_by(F.struct(*docs.columns), F.struct(F.col(doc_id).isNull(), F.col(doc_id))).alias("row"))
+        F.min_by(F.struct("*"), F.struct(F.col(doc_id).isNull(), F.col(doc_id))).alias("row"))
     return one_each.join(best, "node", "left_semi").select("row.*")
 
 

@@ -73,7 +73,8 @@ def test_signatures_estimate_weighted_similarity():
 def test_groups_equal_brute_force(spark):
     docs = _made_up(random.Random(11), families=12, copies=8)
     docs += [(900, None), (901, ""), (902, "..."), (903, "one"), (904, "One."), (905, docs[0][1]), (905, docs[0][1])]
-    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("node", F.lit("a name the operator uses itself"))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumns({
+        "node": F.lit("a name the operator uses itself"), "a.b": F.lit(1)})
     found = {}
     for row in neardup.near_duplicate_groups(frame).collect():
         found.setdefault(row.group_id, []).append(row.doc_id)
