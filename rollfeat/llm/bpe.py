@@ -188,10 +188,13 @@ class Tokenizer:
         encoder = self._per_task(Encoder)
 
         def run(texts: pa.Array) -> pa.Array:
-            ids = [encoder().encode(t) if t else b"" for t in texts.to_pylist()]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        return F.arrow_udf(run, T.ArrayType(T.IntegerType()))(text)
+            ids, offsets = bytearray(), [0]
+            for one in texts:
+                ids += encoder().encode(one.as_py() or "")
+                offsets.append(len(ids) // 4)
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        # Spark would otherwise encode each text anew for every expression that uses its ids.
+        return F.arrow_udf(run, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
