@@ -119,10 +119,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words):
                 rows.append(i)
                 signatures.append(dart_minhash(*weighted_shingles(words)).astype("<u2").tobytes())
-        signed = batch.take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [signed.column(0), pa.array(signatures, pa.binary()), pc.binary_length(signed.column(1)).cast(pa.int64())],
-            ["node", "signature", "bytes"])
+        nodes, sizes = (column.take(pa.array(rows, pa.int64())) for column in (batch.column(0), pc.binary_length(batch.column(1))))
+        yield pa.RecordBatch.from_arrays([nodes, pa.array(signatures, pa.binary()), sizes.cast(pa.int64())], ["node", "signature", "bytes"])
 
 
 #: The least agreement of signatures that chance allows at the threshold (four standard errors).
