@@ -119,14 +119,14 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> Model:
 
 
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text") -> Model:
-    """Train on a sample of the labelled documents, drawn by a hash of the text, alike from each language."""
+    """Train on a sample of the different labelled texts, drawn by their hash, alike from each language."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return train([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    rows = sorted(labelled.where(drawn).collect())
+    rows = sorted(labelled.where(drawn).distinct().collect())
     return train([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -159,7 +159,9 @@ def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
     """(pair, model) for every pair of language and source: its group's median, centre and precision."""
     work = new_run_dir(docs.sparkSession, "quality")
-    counted = docs.select(_pair(lang, source).alias("pair"), F.to_json(F.struct(F.col(lang).cast("string"))).alias("lang"),
+    # Its first words keep a language apart from its pair with a null source.
+    language = F.concat(F.lit("all sources of "), F.to_json(F.struct(F.col(lang).cast("string"))))
+    counted = docs.select(_pair(lang, source).alias("pair"), language.alias("lang"),
                           _counts(F.col(text)).alias("c")).where(~_base_failed(F.col("c")))
     rows = write_parquet(counted.select("pair", "lang", F.col("c.n_words"), _vector(F.col("c")).alias("x")), f"{work}/rows")
     pairs = rows.groupBy("pair", "lang").agg(F.count("*").alias("n"))

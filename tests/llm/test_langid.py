@@ -30,6 +30,14 @@ def test_texts_without_letters_and_clashing_columns(spark):
     assert rows[53].lang_pred in ("a", "x") and rows[53].row == 1
 
 
+def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(langid, "train", lambda texts, langs: learnt.extend(zip(langs, texts)))
+    rows = [("the same text", "a")] * 3000 + [(f"text {i}", "a") for i in range(20)]
+    langid.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(learnt) == sorted({(lang, text) for text, lang in rows})
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert langid.predict_language(docs, langid.fit(docs)).collect() == []

@@ -64,6 +64,17 @@ def test_small_sources_are_judged_with_all_documents_of_their_language(spark):
     assert {r.doc_id for r in quality.judge_quality(docs).collect() if not r.kept} == {1000, 1001, 1004}
 
 
+def test_a_null_source_has_a_model_of_its_own(spark):
+    """Made-up documents of one language: short words from the web, long ones from a source without a name."""
+    rng = random.Random(3)
+    rows = [(" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 5) + 6 * (i % 2))) for _ in range(60)), "en", i % 2) for i in range(600)]
+
+    def medians(name):
+        docs = spark.createDataFrame([(t, lang, name if long else "web") for t, lang, long in rows], "text string, lang string, source string")
+        return sorted(r.model.median for r in quality.fit_groups(docs).collect())
+    assert medians(None) == medians("books")
+
+
 def test_stored_labels(spark, mid_dir):
     """Documents labelled good stay unless they fail the fixed limits; most of the others go."""
     verdicts = quality.quality_verdicts_job(spark, mid_dir).join(read_table(spark, mid_dir, "labels"), "doc_id").toPandas()
