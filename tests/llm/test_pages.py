@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from rollfeat.llm.pages import Page, extract_text, page_texts_job
 from rollfeat.sources.tables import read_table
@@ -21,11 +22,27 @@ def test_blocks_and_references():
         "", "plain text", "a b", "y", "<", "<a", "&lt;"]
 
 
-def test_anchors_within_an_article_stay():
-    source = ("<section id='related-links'>Links</section><article><section id='related-work'><h2 id='menu-items'>Menus</h2><p>a</p></section>"
-              "<section class=level2 id=notice-periods>b</section><section id=comments>c</section><div id='share-bar'>d</div></article>")
-    assert Page(source).text() == "Menus a b"
-    assert Page(source.replace("article>", "main>")).text() == "Menus a b"
+def test_only_whole_names_of_other_parts_count():
+    source = ("<section id='related-links'>Links</section><article><section id='related-work'><h2 id='menu'>Menus</h2><p>a</p></section>"
+              "<section class=level2 id=notice-periods>b</section><section id=comments>c</section><div id='share-bar'>d</div>"
+              "<div class='menu-card recipe'>e</div><div class='wide sidebarLeft'>f</div><p class='adapted'>g</p><i class=ad-300x250>h</i></article>")
+    assert Page(source).text() == "Menus a b e g"
+    assert Page(source.replace("article>", "main>")).text() == "Menus a b e g"
+
+
+def test_all_articles_and_unmarked_text_stay():
+    """A mark decides only where it holds most of what remains."""
+    assert Page("<p>top</p><article>first one</article><p>mid</p><article>second<article>reply</article></article>").text() == "first one second reply"
+    teaser = "<div><h1>Title</h1><p>A long story of the day</p></div><article><p>Short teaser</p></article>"
+    assert Page(teaser).text() == "Title A long story of the day Short teaser"
+    assert Page(f"<p>above</p><main>{teaser}</main>").text() == "Title A long story of the day Short teaser"
+    assert Page("<article>a story</article><article class=comment>a much longer answer by a reader</article>").text() == "a story"
+
+
+def test_recurring_teasers_go_and_the_story_beside_them_stays(spark):
+    page = lambda i: f"<div>the story of day {i}</div><article><h3>Best offer</h3><p>of the whole long year</p></article><article>teaser {i}</article>"
+    texts = extract_text(spark.createDataFrame([(i, "http://a.example.com", page(i)) for i in range(6)], SCHEMA)).collect()
+    assert sorted((r.page_id, r.text) for r in texts) == [(i, f"the story of day {i} teaser {i}") for i in range(6)]
 
 
 def test_recurring_subtrees_go_and_quoted_paragraphs_stay(spark):
@@ -41,9 +58,15 @@ def test_recurring_subtrees_go_and_quoted_paragraphs_stay(spark):
 
 
 def test_long_and_deep_pages():
+    """Time grows with a page's length, whatever is left open in it."""
+    started = time.process_time()
     assert Page("<div>" * 3000 + "x").text() == "x"
     assert len(Page("<p>word &amp; " * 50_000).text()) == 7 * 50_000 - 1
-    Page("<a '" * 20_000)
+    assert Page("<b>" * 50_000 + "</i>" * 50_000 + "<h1>x" * 50_000).text() == " ".join("x" * 50_000)
+    assert Page("<ul><p><li>" + "<b>" * 50_000 + "<h1>x" * 50_000).text() == " ".join("x" * 50_000)
+    assert Page("<a '>" + "<a 'b'>c" * 50_000 + "<p>d").text() == "c" * 50_000 + " d"
+    assert Page("<a '" * 50_000 + ">e").text() == "e"
+    assert time.process_time() - started < 30
 
 
 def test_stored_pages(spark, mid_dir):
