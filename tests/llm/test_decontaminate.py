@@ -9,17 +9,22 @@ from rollfeat.llm import decontaminate
 from rollfeat.sources.tables import read_table
 
 
-def _shingles(text):
-    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+def _shingles(words, width):
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+
+
+def _words(text):
+    """Chinese, Japanese and Thai characters stand for words of their own."""
+    return re.findall(r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]|[0-9a-z\x80-\u0dff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
 def _brute(docs, items, threshold=0.8):
     found = set()
     for item_id, item in items:
-        need = _shingles(item)
+        width = min(5, len(_words(item)))
+        need = _shingles(_words(item), width) if width else set()
         for doc_id, text in docs:
-            if need and len(need & _shingles(text)) >= threshold * len(need):
+            if need and len(need & _shingles(_words(text), width)) >= threshold * len(need):
                 found.add((doc_id, item_id))
     return found
 
@@ -45,6 +50,25 @@ def test_matches_brute_force_around_the_threshold(spark):
     assert 40 < len(got) < 200
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    """Made-up items of one to four words must stand in a text as they are; characters count as words where spaces are missing."""
+    items = [(1, "Paris"), (2, "to be"), (3, "to be, or not"), (4, "你好"), (5, "今天天气很好我们去公园"),
+             (6, "สวัสดี ok"), (7, "?!"), (8, "ひらがな")]
+    docs = [(1, "in PARIS."), (2, "be to, be"), (3, "x to be or not x"), (4, "我你好吗"), (5, "你不好"),
+            (6, "我说今天天气很好我们去公园吧"), (7, "สวัสดีok"),
+            (8, "parisian"), (9, None), (10, "?!"), (11, "ひら がな")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == _brute(docs, items) >= {(1, 1), (4, 4), (6, 5), (11, 8)}
+
+
+def test_an_item_inside_a_very_long_text(spark):
+    item, filler = " ".join(f"q{i}" for i in range(40)), " ".join(f"w{i % 9973}" for i in range(300_000))
+    docs = spark.createDataFrame([(1, f"{filler} {item} {filler}"), (2, filler)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.find_leaks(docs, items).collect()] == [(1, 7, 1.0)]
+
+
 def test_several_blocks_give_the_same(spark, small_dir, monkeypatch):
     docs, items = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "benchmark")
     whole = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
