@@ -1,46 +1,35 @@
 """Chat formatting: one training string per conversation, with a loss mask over the assistant's texts.
 
 A block of turns by one role starts with ``<|role|>``; further turns of the same role follow behind
-``<|>``. Texts and roles cannot imitate these marks: a backslash is written as ``\\\\b`` and a bar as
-``\\\\p``, so no ``<|`` occurs outside a mark, and both can be undone.
+``<|>``. Texts and roles cannot imitate these marks: a backslash is written as ``\\b`` and a bar as
+``\\p``, in roles also ``<`` as ``\\l`` and ``>`` as ``\\g``, so no ``<|`` occurs outside a mark, and
+all can be undone.
 
 The mask is a list of spans, as start and length in bytes of the string's UTF-8 form, one for each
-assistant turn. A conversation is one string in the end, so its turns meet in one row by nature; all
-work is done with Spark's own expressions.
+assistant turn. A conversation is one string in the end, so its turns meet in one row by nature. Marks
+and places are found while the turns are still rows, so the time grows with a conversation's length and
+not with its square; all work is done with Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
-_TEXTS = "array<string>"
-_BLOCKS = f"array<struct<role:string,texts:{_TEXTS}>>"
-_SPANS = "array<struct<start:int,length:int>>"
+_ESCAPES = {"\\": "\\b", "|": "\\p", "<": "\\l", ">": "\\g"}
 
 
-def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\b")), F.lit("|"), F.lit("\\p"))
+def escape(text: Column, characters: str = "\\|") -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(_ESCAPES[character]))
+    return text
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\p"), F.lit("|")), F.lit("\\b"), F.lit("\\"))
-
-
-def _merge_turns(turns: Column) -> Column:
-    """Blocks of adjacent turns by one role, from the sorted turns."""
-    start = F.struct(F.lit(None).cast("string").alias("role"), F.array().cast(_TEXTS).alias("texts"), F.array().cast(_BLOCKS).alias("done"))
-
-    def closed(block: Column) -> Column:
-        return F.concat(block.done, F.array(F.struct(block.role.alias("role"), block.texts.alias("texts"))))
-
-    def add(block: Column, turn: Column) -> Column:
-        same = turn.role == block.role
-        return F.struct(turn.role.alias("role"),
-                        F.when(same, F.concat(block.texts, F.array(turn.text))).otherwise(F.array(turn.text)).alias("texts"),
-                        F.when(same | block.role.isNull(), block.done).otherwise(closed(block)).alias("done"))
-    return F.aggregate(turns, start, add, closed)
+    for character, written in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(written), F.lit(character))
+    return text
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -52,41 +41,41 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     form one conversation. Other columns are ignored.
     """
     empty = F.lit("")
-    collected = turns.groupBy(F.col(conversation).alias("id")).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(turn).alias("turn"), escape(F.coalesce(F.col(role), empty)).alias("role"),
-        escape(F.coalesce(F.col(text), empty)).alias("text")))).alias("turns"))
-    blocks = collected.select("id", _merge_turns(F.col("turns")).alias("blocks"))
-    parts = blocks.select("id", F.flatten(F.transform("blocks", lambda b: F.transform(b.texts, lambda t, i: F.struct(
-        F.when(i == 0, F.concat(F.lit("<|"), b.role, F.lit("|>"))).otherwise("<|>").alias("mark"), t.alias("text"),
-        (b.role == ASSISTANT).alias("loss"))))).alias("parts"))
-
-    def add(seen: Column, part: Column) -> Column:
-        start = seen.at + F.octet_length(part.mark)
-        span = F.struct(start.alias("start"), F.octet_length(part.text).alias("length"))
-        return F.struct((start + F.octet_length(part.text)).alias("at"),
-                        F.when(part.loss, F.concat(seen.spans, F.array(span))).otherwise(seen.spans).alias("spans"))
-    spans = F.aggregate("parts", F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add, lambda seen: seen.spans)
-    formatted = F.array_join(F.transform("parts", lambda p: F.concat(p.mark, p.text)), "")
-    return parts.select(F.col("id").alias(conversation), formatted.alias("formatted"), spans.alias("loss_spans"))
+    rows = turns.select(F.col(f"`{conversation}`").alias("id"), F.col(f"`{turn}`").alias("turn"),
+                        escape(F.coalesce(F.col(f"`{role}`"), empty), "\\|<>").alias("role"),
+                        escape(F.coalesce(F.col(f"`{text}`"), empty)).alias("text"))
+    ordered = Window.partitionBy("id").orderBy("turn", "role", "text")
+    same = F.lag("role").over(ordered) == F.col("role")
+    marked = rows.select("id", "turn", "role", "text", F.when(same, "<|>").otherwise(F.concat(F.lit("<|"), "role", F.lit("|>"))).alias("mark"))
+    # The end of each turn in the string gives their order as well, since no mark is empty.
+    end = F.sum(F.octet_length("mark") + F.octet_length("text")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    placed = marked.select("id", F.struct(end.cast("int").alias("end"), F.concat("mark", "text").alias("piece"),
+                                          F.octet_length("text").alias("length"), (F.col("role") == ASSISTANT).alias("loss")).alias("part"))
+    chats = placed.groupBy("id").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    spans = F.transform(F.filter("parts", lambda p: p.loss), lambda p: F.struct((p.end - p.length).alias("start"), p.length.alias("length")))
+    return chats.select(F.col("id").alias(conversation), F.array_join(F.transform("parts", lambda p: p.piece), "").alias("formatted"),
+                        spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text)."""
-    marked = F.split(formatted, r"<\|")
-    start = F.struct(F.lit("").alias("role"), F.array().cast("array<struct<role:string,text:string>>").alias("turns"))
-
-    def add(seen: Column, part: Column) -> Column:
-        bar = F.locate("|>", part)
-        role = F.when(bar == 0, seen.role).otherwise(unescape(F.left(part, bar - 1)))
-        text = unescape(F.substring(part, F.when(bar == 0, 2).otherwise(bar + 2), F.length(part)))
-        return F.struct(role.alias("role"), F.concat(seen.turns, F.array(F.struct(role.alias("role"), text.alias("text")))).alias("turns"))
-    return F.aggregate(F.slice(marked, 2, F.greatest(F.size(marked) - 1, F.lit(0))), start, add, lambda seen: seen.turns)
+    def turns(block: Column) -> Column:
+        bar = F.locate("|>", block)
+        texts = F.split(F.substring(block, bar + 2, F.length(block)), r"<\|>")
+        # The role is read once, as the one element of an array, and not anew for each text.
+        return F.transform(F.array(unescape(F.left(block, bar - 1))), lambda role: F.transform(
+            texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text"))))
+    # Nothing stands before the first block's mark.
+    blocks = F.slice(F.split(formatted, r"<\|(?!>)"), 2, F.length(formatted))
+    return F.flatten(F.flatten(F.transform(blocks, turns)))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, with escapes undone."""
-    masked = F.transform(loss_spans, lambda s: F.substring(F.encode(formatted, "UTF-8"), s.start + 1, s.length).cast("string"))
-    return unescape(F.array_join(masked, ""))
+    # The string is encoded once, as the one element of an array, and not anew for each span.
+    masked = F.transform(F.array(F.encode(formatted, "UTF-8")), lambda encoded: F.array_join(F.transform(
+        loss_spans, lambda s: F.substring(encoded, s.start + 1, s.length).cast("string")), ""))
+    return unescape(F.get(masked, F.lit(0)))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ calendar repeats, so they stay valid. Only Spark's own expressions are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,6 +156,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", counts: str = "n
 
 
 def pseudonymized_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents table with personal data replaced, under the key named in the session's settings."""
+    """The documents table with personal data replaced, under the key in the session's settings.
+
+    Without one, a random key is used once: values stay linked within the result, and nobody can lead them back.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymize(docs, spark.conf.get(KEY_CONF, "unset"))
+    return pseudonymize(docs, spark.conf.get(KEY_CONF, None) or secrets.token_hex(32))

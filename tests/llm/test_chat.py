@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def test_round_trip(spark):
     rng = random.Random(1)
     bits = ["<|", "|>", "<|>", "<", ">", "|", "\\", "\\p", "\\b", "<|assistant|>", "é", "😀", "\n", "ok ", ""]
     text = lambda: rng.choice([None, "".join(rng.choices(bits, k=rng.randrange(9)))])
-    rows = [(c, t, rng.choice(["user", "assistant", "assistant", "system", "a|>\\b", None]), text())
+    rows = [(c, t, rng.choice(["user", "assistant", "assistant", "system", "a|>\\b", ">a<", "<", None]), text())
             for c in range(60) for t in range(rng.randrange(1, 9))]
     rows += [(1, 0, "user", "again"), (1, 0, "user", "again"), (1, None, "assistant", "first"), (None, 0, "assistant", "no id")]
     frame = spark.createDataFrame(rows, SCHEMA).withColumn("turns", F.lit("a name used inside"))
@@ -48,5 +49,17 @@ def test_adjacent_turns_of_a_role_are_merged(spark):
     assert [tuple(s) for s in row.loss_spans] == [(len(row.formatted) - 1, 1)]
 
 
+def test_a_conversation_of_many_turns(spark):
+    """Made-up turns; the time must not grow with their square."""
+    turns = spark.range(100_000).select(
+        F.lit(1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+        F.when((F.col("id") < 50_000) & (F.col("id") % 3 == 0), "user").otherwise("assistant").alias("role"), F.concat(F.lit("é|"), "id").alias("text"))
+    started = time.monotonic()
+    row = chat.conversation_digests(turns).first()
+    assert time.monotonic() - started < 60
+    loss = "".join(f"é|{i}" for i in range(100_000) if i >= 50_000 or i % 3)
+    assert (row.n_turns, row.loss_sha256) == (100_000, hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_empty_table(spark):
     assert chat.conversation_digests(spark.createDataFrame([], SCHEMA)).collect() == []
