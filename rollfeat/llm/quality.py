@@ -189,7 +189,8 @@ def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text
         drawn = rows.join(model, "group").select(
             "group", "model", _drawn(F.col("x"), F.col("n_words"), F.col("model.median")).alias("x"))
         far = drawn.select("group", "model.median", "x", _distance(F.col("x"), F.col("model")).alias("distance"))
-        limits = far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        # Written, so that its size is known and the rows of a large group need not meet in one task to be joined.
+        limits = write_parquet(far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), f"{work}/limits-{step}")
         core = far.join(limits, "group").where("distance <= limit").select(
             "group", "median", *[F.col("x")[i].alias(f"x{i}") for i in range(_P)])
         model = core.groupBy("group").agg(
