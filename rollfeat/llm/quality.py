@@ -9,8 +9,9 @@ and a document goes when its squared Mahalanobis distance exceeds ``CUTOFF``.
 
 Three things keep ordinary documents in. Each statistic has a least standard deviation, so that one
 which hardly varies in a group does not turn trifles into outliers. A short document's statistics
-are drawn towards its group's median, as few words say little. And groups under ``MIN_GROUP``
-documents are judged with their whole language, or with all documents.
+are drawn towards its group's median, as few words say little. And each group's model is mixed with
+its language's, and that with the model of all documents, as if ``PRIOR_DOCS`` documents of the wider
+group belonged to it: the fewer documents a group has, the more the wider one counts.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ MIN_WORDS = 10
 MAX_REPEATED = 20
 CORE = 0.75
 CUTOFF = 30.0
-MIN_GROUP = 200
+PRIOR_DOCS = 500
 STEPS = 3
 #: Words by which a document's statistics are drawn towards the median of its group.
 SHRINK_WORDS = 30
@@ -148,30 +149,51 @@ def _core_inflation() -> float:
     return CORE / chi2_cdf(low, _P + 2)
 
 
+def _matrix(flat: np.ndarray) -> np.ndarray:
+    return np.asarray(flat, float).reshape(_P, _P)
+
+
+def _precision(covariance: np.ndarray) -> np.ndarray:
+    """The inverse of a covariance with the least variances added."""
+    return np.linalg.inv(covariance + np.diag([spread ** 2 for _, spread in FEATURES.values()])).ravel()
+
+
 def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each group's covariance into its inverse, with the least variances added."""
-    least = np.diag([spread ** 2 for _, spread in FEATURES.values()])
     for groups in batches:
-        groups["precision"] = [np.linalg.inv(np.array(c).reshape(_P, _P) + least).ravel() for c in groups["covariance"]]
-        yield groups.drop(columns="covariance")
+        groups["precision"] = [_precision(_matrix(c)) for c in groups["covariance"]]
+        yield groups
+
+
+def _mixture(own: dict, wider: dict, n: int) -> dict:
+    """A group of ``n`` documents together with ``PRIOR_DOCS`` ones of a wider group: their mean and covariance."""
+    share = n / (n + PRIOR_DOCS)
+    between = np.subtract(own["centre"], wider["centre"])
+    return {"median": share * own["median"] + (1 - share) * wider["median"],
+            "centre": share * own["centre"] + (1 - share) * wider["centre"],
+            "covariance": share * own["covariance"] + (1 - share) * wider["covariance"]
+            + share * (1 - share) * np.outer(between, between).ravel()}
+
+
+def _blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pairs in batches:
+        models = []
+        for row in pairs.itertuples():
+            of_lang = _mixture(row.of_lang, row.of_all, row.n_lang)
+            model = _mixture(row.of_pair, of_lang, row.n)
+            models.append({"median": model["median"], "centre": model["centre"], "precision": _precision(_matrix(model["covariance"]))})
+        yield pd.DataFrame({"pair": pairs["pair"], "model": models})
 
 
 def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """(pair, model) for every pair of language and source: its group's median, centre and precision."""
+    """(pair, model) for every pair of language and source: its median, centre and precision."""
     work = new_run_dir(docs.sparkSession, "quality")
     # Its first words keep a language apart from its pair with a null source.
     language = F.concat(F.lit("all sources of "), F.to_json(F.struct(F.col(lang).cast("string"))))
     counted = docs.select(_pair(lang, source).alias("pair"), language.alias("lang"),
                           _counts(F.col(text)).alias("c")).where(~_base_failed(F.col("c")))
     rows = write_parquet(counted.select("pair", "lang", F.col("c.n_words"), _vector(F.col("c")).alias("x")), f"{work}/rows")
-    pairs = rows.groupBy("pair", "lang").agg(F.count("*").alias("n"))
-    langs = pairs.groupBy("lang").agg(F.sum("n").alias("of_lang"))
-    groups = write_parquet(pairs.join(langs, "lang").select("pair", F.when(F.col("n") >= MIN_GROUP, F.col("pair")).when(
-        F.col("of_lang") >= MIN_GROUP, F.col("lang")).otherwise("all").alias("group")), f"{work}/groups")
-    # A group's model is fitted on all its rows, those of sources with a model of their own included.
-    members = pairs.select("pair", F.explode(F.array("pair", "lang", F.lit("all"))).alias("group")).join(
-        groups.select("group").distinct(), "group", "left_semi")
-    rows = rows.join(write_parquet(members, f"{work}/members"), "pair")
+    pairs = write_parquet(rows.groupBy("pair", "lang").agg(F.count("*").alias("n")), f"{work}/pairs")
+    rows = rows.select("n_words", "x", F.explode(F.array("pair", "lang", F.lit("all"))).alias("group"))
 
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000) for i in range(_P)]
     start = rows.groupBy("group").agg(F.array(*quartiles).alias("q"))
@@ -179,17 +201,15 @@ def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text
     zero = F.lit(0.0)
     model = start.select("group", F.transform("q", lambda q: q[1]).alias("median"), F.transform("q", lambda q: q[1]).alias("centre"),
                          F.array(*[spread[i] if i == j else zero for i in range(_P) for j in range(_P)]).alias("covariance"))
-    schema = "group string, median array<double>, centre array<double>, precision array<double>"
+    schema = "group string, median array<double>, centre array<double>, covariance array<double>, precision array<double>"
     inflation = _core_inflation()
-    for step in range(STEPS + 1):
+    # Written tables have a known size, so that the rows of a large group need not meet in one task to be joined with them.
+    for step in range(STEPS):
         model = write_parquet(model.mapInPandas(_invert, schema), f"{work}/model-{step}").select(
             "group", F.struct("median", "centre", "precision").alias("model"))
-        if step == STEPS:
-            return groups.join(model, "group").select("pair", "model")
         drawn = rows.join(model, "group").select(
             "group", "model", _drawn(F.col("x"), F.col("n_words"), F.col("model.median")).alias("x"))
         far = drawn.select("group", "model.median", "x", _distance(F.col("x"), F.col("model")).alias("distance"))
-        # Written, so that its size is known and the rows of a large group need not meet in one task to be joined.
         limits = write_parquet(far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), f"{work}/limits-{step}")
         core = far.join(limits, "group").where("distance <= limit").select(
             "group", "median", *[F.col("x")[i].alias(f"x{i}") for i in range(_P)])
@@ -197,6 +217,17 @@ def fit_groups(docs: DataFrame, lang: str = "lang", source: str = "source", text
             F.first("median").alias("median"), F.array(*[F.avg(f"x{i}") for i in range(_P)]).alias("centre"),
             F.array(*[F.covar_pop(f"x{min(i, j)}", f"x{max(i, j)}") * inflation
                       for i in range(_P) for j in range(_P)]).alias("covariance"))
+    model = write_parquet(model, f"{work}/estimates")
+
+    def estimate(name: str) -> DataFrame:
+        return model.select(F.col("group").alias(name), F.struct("median", "centre", "covariance").alias(f"of_{name}"))
+    langs = pairs.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    known = pairs.withColumn("all", F.lit("all")).join(langs, "lang")
+    for name in ("pair", "lang", "all"):
+        known = known.join(estimate(name), name)
+    fitted = known.select("pair", "n", "n_lang", "of_pair", "of_lang", "of_all").mapInPandas(
+        _blend, "pair string, model struct<median: array<double>, centre: array<double>, precision: array<double>>")
+    return write_parquet(fitted, f"{work}/fitted")
 
 
 def _judged(docs: DataFrame, lang: str, source: str, text: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from rollfeat.llm import quality
@@ -87,3 +88,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge_quality(docs).collect() == []
     assert quality.keep_good(docs).collect() == []
+
+
+def test_mixture_is_that_of_the_joined_documents():
+    """Made-up vectors: 300 of a group and as many of a wider one as its weight stands for."""
+    rng = np.random.default_rng(5)
+    own, wider = rng.normal(0, 1, (300, 6)), rng.normal(2, 3, (quality.PRIOR_DOCS, 6))
+    model = lambda x: {"median": np.median(x, axis=0), "centre": x.mean(axis=0), "covariance": np.cov(x.T, bias=True).ravel()}
+    mixed, joined = quality._mixture(model(own), model(wider), 300), model(np.concatenate([own, wider]))
+    assert np.allclose(mixed["centre"], joined["centre"]) and np.allclose(mixed["covariance"], joined["covariance"])
