@@ -201,3 +201,28 @@ def test_assembled_rows_do_not_grow_with_categories(spark):
     df = spark.range(3000).select(F.col("id").alias("SK_ID_CURR"), F.lit(1).alias("label"), F.col("id").cast("string").alias("s"), F.lit(2.5).alias("x"))
     rows = assemble_features(fit_encoder(df).transform(df)).select("FEATURES").take(5)
     assert all(r.FEATURES.size == 3001 and r.FEATURES.numNonzeros() == 2 and len(r.FEATURES.indices) == 2 for r in rows)
+
+
+def _plan_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _plan_nodes(children.apply(i))
+
+
+def _plan(df, kind):
+    return [n for n in _plan_nodes(df._jdf.queryExecution().optimizedPlan()) if n.nodeName() == kind]
+
+
+def test_encoding_joins_copy_no_wide_rows(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (2, "a", "")], "k long, s string, t string")
+    wide = df.select("*", *[(F.col("k") * i).alias(f"n{i}") for i in range(150)])
+    encoder = fit_encoder(wide)
+    encoded = encoder.transform(wide)
+    joins = _plan(encoded, "Join")
+    assert len(joins) == 2 and all(j.output().size() < 10 for j in joins)
+    assert encoded.columns == ["k", *[f"n{i}" for i in range(150)], "s_ONEHOT_ENCODED", "t_ONEHOT_ENCODED"]
+    rows = sorted((r.k, r.n149, *r.s_ONEHOT_ENCODED.toArray(), *r.t_ONEHOT_ENCODED.toArray()) for r in encoded.collect())
+    assert rows == [(1, 149, 1, 0, 0, 1), (2, 298, 0, 1, 0, 0), (2, 298, 1, 0, 1, 0)]
+    # A table of text columns only has nothing else to carry.
+    assert encoder.transform(df.select("s", "t")).count() == 3
