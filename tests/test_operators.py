@@ -9,7 +9,7 @@ from rollfeat.functions.columns import column_role
 from rollfeat.operators.aggregate import aggregate_by_spec, first_text_columns
 from rollfeat.operators.columns import drop_by_pattern, split_by_label, stack_labelled
 from rollfeat.operators.encode import assemble_features, category_map, fit_encoder
-from rollfeat.operators.impute import impute
+from rollfeat.operators.impute import column_summaries, impute
 from rollfeat.operators.profile import approx_modes, missing_profile
 from rollfeat.plans.applications import engineer_applications, null_invalid_values
 from rollfeat.plans.modeling import clamp_below, fold_of
@@ -226,3 +226,12 @@ def test_encoding_joins_copy_no_wide_rows(spark):
     assert rows == [(1, 149, 1, 0, 0, 1), (2, 298, 0, 1, 0, 0), (2, 298, 1, 0, 1, 0)]
     # A table of text columns only has nothing else to carry.
     assert encoder.transform(df.select("s", "t")).count() == 3
+
+
+def test_column_summaries_make_no_row_per_value(spark):
+    df = spark.createDataFrame([(1, 2.0, "a"), (2, float("nan"), ""), (None, 4.0, None)], "i int, d double, s string")
+    df = df.select("*", *[F.lit(j).alias(f"n{j}") for j in range(60)])
+    summaries = column_summaries(df, df.schema.fields)
+    assert not [g for a in _plan(summaries, "Aggregate") for g in _plan_nodes(a) if g.nodeName() == "Generate"]
+    found = {r.column_name: (r.rows, r.missing, r["mean"]) for r in summaries.collect()}
+    assert found == {"i": (3, 1, 1.5), "d": (3, 1, 3.0), "s": (3, 2, None)} | {f"n{j}": (3, 0, j) for j in range(60)}
