@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
 
+from rollfeat.operators.encode import fit_encoder
 from rollfeat.operators.impute import fit_fill_values
 from rollfeat.plans import applications, features, quality, rollups
 from rollfeat.sources.tables import read_tables
@@ -60,3 +62,28 @@ def test_imputation_job_count_does_not_grow_with_width(spark):
     narrow = _jobs_run(spark, lambda: fit_fill_values(frame(2)))
     wide = _jobs_run(spark, lambda: fit_fill_values(frame(25)))
     assert wide == narrow
+
+
+def _steps(spark, make_frame, name: str) -> list[str]:
+    """The plan's lines for the steps of this name; those that Spark compiles start with ``*(``."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return re.findall(rf"(?:\*\(\d+\) )?\w*{name}\b", _plan(make_frame()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _wide(spark):
+    numbers = [(F.col("id") + i).cast(("int", "bigint", "double")[i % 3]).alias(f"x{i}") for i in range(150)]
+    return spark.range(20).select(*numbers, *[(F.col("id") % k).cast("string").alias(f"s{k}") for k in (2, 3)])
+
+
+def test_encoding_joins_of_wide_rows_are_compiled(spark):
+    wide = _wide(spark)
+    encoder = fit_encoder(wide)
+    joins = _steps(spark, lambda: encoder.transform(wide), "Join")
+    assert len(joins) == 2 and all(step.startswith("*(") for step in joins)
+    numbers = wide.columns[:150]
+    encoded = encoder.transform(wide)
+    assert encoded.columns[:150] == numbers
+    assert sorted(encoded.select(*numbers).collect()) == sorted(wide.select(*numbers).collect())
