@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from rollfeat.operators.encode import fit_encoder
-from rollfeat.operators.impute import fit_fill_values
+from rollfeat.operators.impute import column_means, fit_fill_values
 from rollfeat.plans import applications, features, quality, rollups
 from rollfeat.sources.tables import read_tables
 
@@ -87,3 +87,8 @@ def test_encoding_joins_of_wide_rows_are_compiled(spark):
     encoded = encoder.transform(wide)
     assert encoded.columns[:150] == numbers
     assert sorted(encoded.select(*numbers).collect()) == sorted(wide.select(*numbers).collect())
+
+
+def test_column_means_of_wide_rows_are_compiled(spark):
+    explodes = _steps(spark, lambda: column_means(_wide(spark)), "Generate")
+    assert len(explodes) == 1 and explodes[0].startswith("*(")
