@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from rollfeat.operators import impute
 from rollfeat.operators.encode import fit_encoder
 from rollfeat.operators.impute import column_means, fit_fill_values
 from rollfeat.plans import applications, features, quality, rollups
@@ -92,3 +93,15 @@ def test_encoding_joins_of_wide_rows_are_compiled(spark):
 def test_column_means_of_wide_rows_are_compiled(spark):
     explodes = _steps(spark, lambda: column_means(_wide(spark)), "Generate")
     assert len(explodes) == 1 and explodes[0].startswith("*(")
+
+
+def test_column_means_of_narrow_rows_make_no_row_per_value(spark, monkeypatch):
+    table = spark.createDataFrame([(1, 0.5, "a"), (2, float("nan"), ""), (None, 2.5, None)], "n int, x double, s string")
+    plan = _plan(column_means(table))
+    assert plan.index("Generate") < plan.index("Aggregate")  # Plans list the last step first.
+    found = {r.position: r for r in column_means(table).collect()}
+    assert [(found[i].rows, found[i].missing) for i in range(3)] == [(3, 1), (3, 1), (3, 2)]
+    assert (found[0]["mean"], found[1]["mean"]) == (1.5, 1.5)
+    assert column_means(table.where("n > 5")).isEmpty()
+    monkeypatch.setattr(impute, "SIDE_BY_SIDE", 0)
+    assert {r.position: r for r in column_means(table).collect()} == found
