@@ -42,6 +42,14 @@ def test_feature_table_shuffles_the_base_once(spark, small_dir):
     assert "EvalPython" not in plan
 
 
+def test_feature_table_joins_are_compiled(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    tables["application_train"] = tables["application_train"].withColumnRenamed("TARGET", "label")
+    tables["application_test"] = tables["application_test"].withColumn("label", F.lit(-23))
+    joins = _steps(spark, lambda: features.build_feature_table(tables), "Join")
+    assert len(joins) == 6 and all(step.startswith("*(") for step in joins)
+
+
 def _jobs_run(spark, action) -> int:
     group = uuid.uuid4().hex
     spark.sparkContext.setJobGroup(group, "count jobs")
